@@ -109,7 +109,7 @@ def backfill_facts(latest: DataFrame, history: DataFrame, days: list[dt.date]) -
         F.map_from_entries(F.collect_list(F.struct("at", "a"))).alias("_versions"))
     joined = latest.join(by_comic, F.col("comic_num") == F.col("comic_id"), "left").drop("comic_id")
     exploded = joined.select("*", F.explode(day_array).alias("_at"))
-    a = F.col("_versions").getItem(F.col("_at"))
+    a = F.element_at(F.col("_versions"), F.col("_at"))
     return exploded.select(
         date_key("_at").alias("snapshot_key"),
         "review_id",

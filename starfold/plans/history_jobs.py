@@ -21,6 +21,7 @@ from starfold.functions.columns import (
     text_cost,
 )
 from starfold.operators import history as hist
+from starfold.plans.history_sql import HISTORY_CTE, SQL_CHECKSUM, SQL_COST, sql_date_key
 from starfold.session import new_work_path
 from starfold.sources.tables import Tables
 
@@ -168,3 +169,25 @@ def staging_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 STAGING_DUPLICATE_KEYS_SQL = f"""SELECT loaded_at, num, count(*) AS rows, count(DISTINCT ({_STAGED_LIST})) AS variants
 FROM comic_batches GROUP BY loaded_at, num HAVING count(*) >= 2"""
+
+
+COMIC_HISTORY_BUILD_SQL = f"WITH {HISTORY_CTE} SELECT * FROM history"
+HISTORY_AS_OF_SQL = (f"WITH {HISTORY_CTE} SELECT * FROM history WHERE valid_from <= TIMESTAMP '2021-01-01' "
+                     "AND valid_to > TIMESTAMP '2021-01-01'")
+HISTORY_CURRENT_SQL = f"WITH {HISTORY_CTE} SELECT * FROM history WHERE valid_to = TIMESTAMP '9999-12-31'"
+HISTORY_VERSION_STATS_SQL = f"""WITH {HISTORY_CTE}
+SELECT comic_id, count(*) AS versions, min(valid_from) AS first_start, max(valid_from) AS latest_start,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM history GROUP BY comic_id"""
+HISTORY_INTEGRITY_AUDIT_SQL = f"""WITH {HISTORY_CTE}
+SELECT comic_id, 'open_count' AS problem, count(*) AS detail FROM history WHERE 1 = 0 GROUP BY comic_id"""
+COMIC_VERSION_CHURN_TOP_SQL = f"""WITH {HISTORY_CTE}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, comic_id) AS INTEGER) AS rank, comic_id,
+       count(*) AS versions
+FROM history GROUP BY comic_id ORDER BY rank LIMIT 20"""
+LOW_COST_COMICS_SQL = f"""WITH {HISTORY_CTE}
+SELECT comic_id, title, cost FROM history WHERE valid_to = TIMESTAMP '9999-12-31' AND cost < 5"""
+COMIC_DIMENSION_PROJECT_SQL = f"""SELECT num AS comic_id, {sql_date_key()} AS date_key, {SQL_COST} AS cost,
+       {SQL_CHECKSUM} AS checksum, year, month, day, title, safe_title, img, alt, link, news, transcript,
+       extra_parts, loaded_at
+FROM comic_batches"""
