@@ -42,9 +42,23 @@ DIMENSION_TEXT_COLUMNS = [
 ]
 DIMENSION_COLUMNS = ["comic_id", "date_key", "cost", "checksum", *DIMENSION_TEXT_COLUMNS]
 HISTORY_COLUMNS = [*DIMENSION_COLUMNS, "valid_from", "valid_to", "loaded_at"]
+HISTORY_SCHEMA = (
+    "comic_id bigint, date_key int, cost decimal(8,2), checksum string, year string, month string, "
+    "day string, title string, safe_title string, img string, alt string, link string, news string, "
+    "transcript string, extra_parts string, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+    "loaded_at timestamp_ntz"
+)
+
+
 
-OPEN_END_LIT = F.lit(OPEN_END).cast("timestamp_ntz")
-FIRST_START_LIT = F.lit(FIRST_START).cast("timestamp_ntz")
+def open_end():
+    """The open-end sentinel as a column literal."""
+    return F.lit(OPEN_END).cast("timestamp_ntz")
+
+
+def first_start():
+    """The backdated first-version start as a column literal."""
+    return F.lit(FIRST_START).cast("timestamp_ntz")
 
 
 def dimension_project(staged: DataFrame) -> DataFrame:
@@ -107,55 +121,80 @@ def build_history(staged: DataFrame) -> DataFrame:
         .withColumn("_first", F.row_number().over(by_time) == 1)
         .select(
             *DIMENSION_COLUMNS,
-            F.when(F.col("_first"), FIRST_START_LIT).otherwise(F.col("batch_at")).alias("valid_from"),
-            F.coalesce(F.col("_next"), OPEN_END_LIT).alias("valid_to"),
+            F.when(F.col("_first"), first_start()).otherwise(F.col("batch_at")).alias("valid_from"),
+            F.coalesce(F.col("_next"), open_end()).alias("valid_to"),
             F.col("batch_at").alias("loaded_at"),
         )
     )
 
 
-def merge_batch(history: DataFrame, batch: DataFrame, at: dt.datetime | None = None):
-    """Fold one staged batch into ``history``; returns ``(next_history, rejects)``.
+def merge_batches(history: DataFrame, staged: DataFrame):
+    """Fold staged rows of one or more batches into ``history`` in ascending batch time;
+    returns ``(next_history, rejects)``.
 
-    ``at`` defaults to the batch's own load time. Rows equal (same comic and checksum) to
-    the version valid at ``at`` change nothing, so replaying a batch is a no-op. A changed
-    row whose comic was last loaded at or after ``at`` cannot be placed in order and is
-    rejected instead of creating overlapping versions.
+    Rows of batches later than their comic's last load extend the comic's chain exactly
+    as :func:`build_history` would, seeded with the comic's open version. Rows of a batch
+    at or before the comic's last load (a replay) change nothing when they equal the
+    version valid at their time; otherwise they cannot be placed in order and are
+    rejected as ``out_of_order`` rather than creating overlapping versions. Comics the
+    batches do not change pass through untouched.
     """
-    b = batch if at is None else batch.withColumn("loaded_at", F.lit(at).cast("timestamp_ntz"))
-    rows = accepted_batch_rows(b)
-    conflicts = batch_conflicts(b)
-    valid_at = history.select("comic_id", "checksum", "valid_from", "valid_to")
-    same = rows.alias("r").join(
-        valid_at.alias("h"),
-        (F.col("r.comic_id") == F.col("h.comic_id")) & (F.col("r.checksum") == F.col("h.checksum"))
+    rows = accepted_batch_rows(staged)
+    conflicts = batch_conflicts(staged)
+    last_load = history.groupBy("comic_id").agg(F.max("loaded_at").alias("_last_load"))
+    cand = rows.join(last_load, "comic_id", "left")
+    in_order = F.col("_last_load").isNull() | (F.col("batch_at") > F.col("_last_load"))
+
+    old = cand.where(~in_order)
+    valid = history.select("comic_id", F.col("checksum").alias("_h_checksum"), "valid_from", "valid_to")
+    late = old.alias("r").join(
+        valid.alias("h"),
+        (F.col("r.comic_id") == F.col("h.comic_id")) & (F.col("r.checksum") == F.col("h._h_checksum"))
         & (F.col("h.valid_from") <= F.col("r.batch_at")) & (F.col("h.valid_to") > F.col("r.batch_at")),
         "left_anti",
-    )
-    last_load = history.groupBy("comic_id").agg(F.max("loaded_at").alias("_last_load"))
-    candidates = same.join(last_load, "comic_id", "left")
-    in_order = F.col("_last_load").isNull() | (F.col("_last_load") < F.col("batch_at"))
-    changes = candidates.where(in_order).drop("_last_load")
-    late = candidates.where(~in_order).select(
-        F.col("batch_at"), F.col("comic_id").alias("num"), F.lit(1).cast("bigint").alias("rows"),
-        F.lit(1).cast("bigint").alias("variants"), F.lit("out_of_order").alias("reason"))
-    changed_ids = changes.select("comic_id", "batch_at")
-    touched = history.join(changed_ids, "comic_id", "inner").withColumn(
-        "valid_to",
-        F.when(F.col("valid_to") == OPEN_END_LIT, F.col("batch_at")).otherwise(F.col("valid_to")),
-    ).select(*HISTORY_COLUMNS)
-    untouched = history.join(changed_ids, "comic_id", "left_anti")
-    has_history = last_load.select("comic_id", F.lit(True).alias("_known"))
-    new_versions = changes.join(has_history, "comic_id", "left").select(
+    ).select(F.col("batch_at"), F.col("comic_id").alias("num"), F.lit(1).cast("bigint").alias("rows"),
+             F.lit(1).cast("bigint").alias("variants"), F.lit("out_of_order").alias("reason"))
+
+    new = cand.where(in_order).drop("_last_load")
+    seeds = current(history).join(new.select("comic_id").distinct(), "comic_id", "left_semi").select(
+        "comic_id", "checksum", F.col("loaded_at").alias("batch_at"), F.lit(True).alias("_seed"))
+    chain = new.select("comic_id", "checksum", "batch_at", F.lit(False).alias("_seed")).unionByName(seeds)
+    by_time = Window.partitionBy("comic_id").orderBy("batch_at")
+    change_keys = chain.withColumn("_prev", F.lag("checksum").over(by_time)).where(
+        ~F.col("_seed") & (F.col("_prev").isNull() | (F.col("_prev") != F.col("checksum")))).select(
+        "comic_id", "batch_at")
+    changes = new.join(change_keys, ["comic_id", "batch_at"], "left_semi")
+    first_change = changes.groupBy("comic_id").agg(F.min("batch_at").alias("_first_change"))
+
+    known = last_load.select("comic_id", F.lit(True).alias("_known"))
+    ordered = Window.partitionBy("comic_id").orderBy("batch_at")
+    new_versions = changes.join(known, "comic_id", "left").select(
         *DIMENSION_COLUMNS,
-        F.when(F.col("_known"), F.col("batch_at")).otherwise(FIRST_START_LIT).alias("valid_from"),
-        OPEN_END_LIT.alias("valid_to"),
+        F.when(F.col("_known").isNull() & (F.row_number().over(ordered) == 1), first_start())
+        .otherwise(F.col("batch_at")).alias("valid_from"),
+        F.coalesce(F.lead("batch_at").over(ordered), open_end()).alias("valid_to"),
         F.col("batch_at").alias("loaded_at"),
     )
+    touched = history.join(first_change, "comic_id", "inner").withColumn(
+        "valid_to",
+        F.when(F.col("valid_to") == open_end(), F.col("_first_change")).otherwise(F.col("valid_to")),
+    ).select(*HISTORY_COLUMNS)
+    untouched = history.join(first_change, "comic_id", "left_anti").select(*HISTORY_COLUMNS)
     next_history = untouched.unionByName(touched).unionByName(new_versions)
     return next_history, conflicts.unionByName(late)
 
 
+def merge_batch(history: DataFrame, batch: DataFrame, at: dt.datetime | None = None):
+    """Fold one staged batch into ``history`` at ``at`` (default: the batch's own load
+    time); returns ``(next_history, rejects)``. See :func:`merge_batches`."""
+    b = batch if at is None else batch.withColumn("loaded_at", F.lit(at).cast("timestamp_ntz"))
+    return merge_batches(history, b)
+
+
+def empty_history(spark) -> DataFrame:
+    return spark.createDataFrame([], HISTORY_SCHEMA)
+
+
 def as_of(history: DataFrame, at) -> DataFrame:
     """Versions valid at ``at`` (a literal or a column): ``valid_from <= at < valid_to``."""
     t = F.lit(at).cast("timestamp_ntz") if isinstance(at, (dt.datetime, dt.date, str)) else at
@@ -164,7 +203,7 @@ def as_of(history: DataFrame, at) -> DataFrame:
 
 def current(history: DataFrame) -> DataFrame:
     """The open version of every comic."""
-    return history.where(F.col("valid_to") == OPEN_END_LIT)
+    return history.where(F.col("valid_to") == open_end())
 
 
 def latest_batch_time(staged: DataFrame) -> dt.datetime | None:
@@ -209,10 +248,10 @@ def integrity_audit(history: DataFrame) -> DataFrame:
     h = history.select("comic_id", "valid_from", "valid_to").withColumn(
         "_next_from", F.lead("valid_from").over(w))
     per = h.groupBy("comic_id").agg(
-        F.sum(F.when(F.col("valid_to") == OPEN_END_LIT, 1).otherwise(0)).cast("bigint").alias("open_count"),
+        F.sum(F.when(F.col("valid_to") == open_end(), 1).otherwise(0)).cast("bigint").alias("open_count"),
         F.sum(F.when(F.col("valid_to") < F.col("_next_from"), 1).otherwise(0)).cast("bigint").alias("gap"),
         F.sum(F.when(F.col("valid_to") > F.col("_next_from"), 1).otherwise(0)).cast("bigint").alias("overlap"),
-        F.when(F.min("valid_from") != FIRST_START_LIT, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("bad_start"),
+        F.when(F.min("valid_from") != first_start(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("bad_start"),
         F.sum(F.when(F.col("valid_from") >= F.col("valid_to"), 1).otherwise(0)).cast("bigint").alias("empty"),
     )
     problems = F.array(

@@ -179,8 +179,21 @@ HISTORY_VERSION_STATS_SQL = f"""WITH {HISTORY_CTE}
 SELECT comic_id, count(*) AS versions, min(valid_from) AS first_start, max(valid_from) AS latest_start,
        min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
 FROM history GROUP BY comic_id"""
-HISTORY_INTEGRITY_AUDIT_SQL = f"""WITH {HISTORY_CTE}
-SELECT comic_id, 'open_count' AS problem, count(*) AS detail FROM history WHERE 1 = 0 GROUP BY comic_id"""
+HISTORY_INTEGRITY_AUDIT_SQL = f"""WITH {HISTORY_CTE},
+o AS (SELECT comic_id, valid_from, valid_to,
+             lead(valid_from) OVER (PARTITION BY comic_id ORDER BY valid_from) AS next_from FROM history),
+per AS (SELECT comic_id,
+               count(*) FILTER (WHERE valid_to = TIMESTAMP '9999-12-31') AS open_count,
+               count(*) FILTER (WHERE valid_to < next_from) AS gap,
+               count(*) FILTER (WHERE valid_to > next_from) AS overlap,
+               CASE WHEN min(valid_from) <> TIMESTAMP '1900-01-01' THEN 1 ELSE 0 END AS bad_start,
+               count(*) FILTER (WHERE valid_from >= valid_to) AS empty
+        FROM o GROUP BY comic_id)
+SELECT comic_id, 'open_count' AS problem, open_count AS detail FROM per WHERE open_count <> 1
+UNION ALL SELECT comic_id, 'gap', gap FROM per WHERE gap > 0
+UNION ALL SELECT comic_id, 'overlap', overlap FROM per WHERE overlap > 0
+UNION ALL SELECT comic_id, 'bad_start', bad_start FROM per WHERE bad_start > 0
+UNION ALL SELECT comic_id, 'empty', empty FROM per WHERE empty > 0"""
 COMIC_VERSION_CHURN_TOP_SQL = f"""WITH {HISTORY_CTE}
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, comic_id) AS INTEGER) AS rank, comic_id,
        count(*) AS versions
