@@ -141,3 +141,17 @@ def reviews_by_version(latest: DataFrame, history: DataFrame) -> DataFrame:
     cond = (F.col("comic_num") == F.col("comic_id")) & (at >= F.col("valid_from")) & (at < F.col("valid_to"))
     return h.join(daily, cond, "left").groupBy("comic_id", "valid_from", "title").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("reviews"))
+
+
+def rating_by_version(latest: DataFrame, history: DataFrame) -> DataFrame:
+    """Mean rating per comic version over the reviews whose review day falls in the
+    version's validity; reviews are pre-aggregated per (comic, day) before the range join."""
+    daily = latest.groupBy("comic_num", "review_date").agg(
+        F.count(F.lit(1)).alias("n"), F.count("reviewer_rate").alias("c"), F.sum("reviewer_rate").alias("s"))
+    at = F.col("review_date").cast("timestamp_ntz")
+    h = history.select("comic_id", "valid_from", "valid_to", "title")
+    cond = (F.col("comic_num") == F.col("comic_id")) & (at >= F.col("valid_from")) & (at < F.col("valid_to"))
+    return h.join(daily, cond, "left").groupBy("comic_id", "valid_from", "title").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("reviews"),
+        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("rated"),
+        (F.sum("s").cast("double") / F.sum("c")).alias("avg_rating"))

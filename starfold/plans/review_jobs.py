@@ -6,7 +6,10 @@ Each ``*_SQL`` constant states the same result as plain SQL over the landed tabl
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from starfold.operators import reports, reviews
@@ -189,3 +192,30 @@ RATING_OUT_OF_RANGE_SQL = f"""WITH {LATEST_REVIEWS_CTE}
 SELECT review_id, reviewer_rate FROM latest WHERE reviewer_rate < 1 OR reviewer_rate > 10"""
 
 
+
+
+def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The date dimension over the span of review dates: one row per day with its
+    yyyyMMdd key and month and weekday labels. The span comes from one aggregate; the
+    days are generated on the executors."""
+    from starfold.operators.calendar import date_dimension
+
+    bounds = Tables(spark, root).comic_reviews.agg(F.min("review_date"), F.max("review_date")).first()
+    if bounds[0] is None:
+        return date_dimension(spark, dt.date(1970, 1, 2), dt.date(1970, 1, 1))
+    return date_dimension(spark, bounds[0], bounds[1])
+
+
+CALENDAR_DIMENSION_SQL = """WITH b AS (SELECT min(review_date) AS lo, max(review_date) AS hi FROM comic_reviews),
+d AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date FROM b)
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, date, CAST(year(date) AS INTEGER) AS year,
+       CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day, strftime(date, '%B') AS month_long,
+       strftime(date, '%b') AS month_short, strftime(date, '%Y %B') AS year_month_long,
+       strftime(date, '%Y %b') AS year_month_short, dayname(date) AS weekday
+FROM d"""
+
+
+def comic_rating_by_version(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating of each comic version over the reviews written while it was current,
+    to compare reader ratings before and after content edits."""
+    return reports.rating_by_version(latest(spark, root), comic_history(spark, root))
