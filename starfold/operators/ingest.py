@@ -97,14 +97,22 @@ def expand_keys(plan: DataFrame, by: tuple[str, ...] = (), block: int = KEY_BLOC
 def planned_fetch_urls(plan: DataFrame, control: DataFrame) -> DataFrame:
     """One fetch URL per planned key: the endpoint with every ``/info`` keyed."""
     endpoints = control.select("entity_id", "endpoint")
+    local = bounded_local_copy(endpoints)
     keys = expand_keys(plan)
-    return keys.join(F.broadcast(endpoints) if _small(endpoints) else endpoints, "entity_id").select(
+    return keys.join(F.broadcast(local) if local is not None else endpoints, "entity_id").select(
         "entity_id", "key", keyed_url("endpoint", "key").alias("url"))
 
 
-def _small(df: DataFrame, limit: int = BROADCAST_PLAN_MAX_ROWS) -> bool:
-    """Size check behind every broadcast of a plan-sized table."""
-    return df.limit(limit + 1).count() <= limit
+def bounded_local_copy(df: DataFrame, limit: int = BROADCAST_PLAN_MAX_ROWS) -> DataFrame | None:
+    """A driver-held copy of ``df`` if it has at most ``limit`` rows, else None.
+
+    Plans have one row per entity (or per run and entity), so this materialises them once
+    instead of recomputing their aggregate for the size check and again for the join.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return df.sparkSession.createDataFrame(rows, df.schema)
 
 
 def planned_candidates(responses: DataFrame, plan: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -113,8 +121,9 @@ def planned_candidates(responses: DataFrame, plan: DataFrame, by: tuple[str, ...
     a large one is cut into key blocks and joined on (entity, block)."""
     p = plan.select("entity_id", *by, "lo", "hi")
     in_range = (F.col("r.entity_id") == F.col("p.entity_id")) & F.col("r.key").between(F.col("p.lo"), F.col("p.hi"))
-    if _small(p):
-        j = responses.alias("r").join(F.broadcast(p.alias("p")), in_range, "inner")
+    local = bounded_local_copy(p)
+    if local is not None:
+        j = responses.alias("r").join(F.broadcast(local.alias("p")), in_range, "inner")
     else:
         blocks = p.select("*", F.explode(F.sequence(F.floor(F.col("lo") / KEY_BLOCK),
                                                     F.floor(F.col("hi") / KEY_BLOCK))).alias("_blk"))

@@ -106,15 +106,16 @@ def normalized_nationality(col):
 def nationality_summary(latest: DataFrame, reviewers: DataFrame) -> DataFrame:
     """Ratings per normalized reviewer nationality.
 
-    Distinct reviewers are counted by aggregating per (nationality, reviewer) first and
-    then per nationality, two partial aggregations instead of a distinct set per group.
+    Reviews are first reduced to one row per reviewer (partial aggregation absorbs the
+    bot account's share), so the join with the people table is one row per reviewer and
+    the distinct-reviewer count is a plain count of those rows.
     """
+    per_reviewer = latest.groupBy("reviewer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("reviewer_rate").alias("s"), F.count("reviewer_rate").alias("c"))
     people = reviewers.select("reviewer_id", normalized_nationality(F.col("nationality")).alias("nat"))
-    joined = latest.select("reviewer_id", "reviewer_rate").join(people, "reviewer_id", "left")
+    joined = per_reviewer.join(people, "reviewer_id", "left")
     nat = F.coalesce(F.col("nat"), F.lit("unknown")).alias("nationality")
-    per_reviewer = joined.groupBy(nat, "reviewer_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("reviewer_rate").alias("s"), F.count("reviewer_rate").alias("c"))
-    return per_reviewer.groupBy("nationality").agg(
+    return joined.groupBy(nat).agg(
         F.count(F.lit(1)).alias("reviewers"),
         F.sum("n").alias("reviews"),
         (F.sum("s").cast("double") / F.sum("c")).alias("avg_rating"),

@@ -219,3 +219,11 @@ def comic_rating_by_version(spark: SparkSession, root: str) -> DataFrame:
     """Mean rating of each comic version over the reviews written while it was current,
     to compare reader ratings before and after content edits."""
     return reports.rating_by_version(latest(spark, root), comic_history(spark, root))
+
+
+NATIONALITY_RATING_SUMMARY_SQL = f"""WITH {LATEST_REVIEWS_CTE},
+p AS (SELECT reviewer_id, CASE WHEN nationality IS NULL OR trim(nationality) = '' THEN 'unknown'
+                               ELSE lower(trim(nationality)) END AS nat FROM reviewers)
+SELECT coalesce(p.nat, 'unknown') AS nationality, count(DISTINCT l.reviewer_id) AS reviewers, count(*) AS reviews,
+       CAST(sum(l.reviewer_rate) AS DOUBLE) / count(l.reviewer_rate) AS avg_rating
+FROM latest l LEFT JOIN p ON l.reviewer_id = p.reviewer_id GROUP BY 1"""
