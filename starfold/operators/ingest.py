@@ -223,6 +223,29 @@ def classify_chosen(chosen: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return with_dups.withColumn("reason", reason).drop("_violations", "_clean", "_dups", "_num_text")
 
 
+def parsed_flags(responses: DataFrame) -> DataFrame:
+    """Per response: the parsed ``num`` and whether the body passes the staging contract
+    (``clean``), computed only for usable responses (``usable`` column required)."""
+    cols = parse_payload_columns(F.when(F.col("usable"), F.col("body")))
+    parsed = responses.select("*", *[cols[c].alias(c) for c in STAGED_COLUMNS if c != "num"],
+                              cols["num"].alias("num"), cols["_num_text"].alias("_num_text"))
+    clean = F.col("usable") & (F.size(contract_violations(parsed)) == 0)
+    return parsed.select("entity_id", "key", "response_id", "fetched_at", "status", "error", "usable",
+                         *[c for c in responses.columns if c in ("bucket",)], "num", clean.alias("clean"))
+
+
+def classify_flags(chosen: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``reason`` for chosen responses already reduced to ``usable``, ``num`` and ``clean``:
+    the fetch outcome, ``contract``, ``duplicate_key`` or NULL when staged."""
+    outcome = (F.when(F.col("usable"), "ok").when(F.col("status") == 404, "not_found")
+               .when(F.col("status") == 200, "parse_error").otherwise("fetch_error"))
+    w = Window.partitionBy("entity_id", F.col("num"), *by)
+    dups = F.count(F.when(F.col("clean"), F.lit(1))).over(w)
+    reason = (F.when(~F.col("usable"), outcome).when(~F.col("clean"), F.lit("contract"))
+              .when(dups > 1, F.lit("duplicate_key")))
+    return chosen.withColumn("reason", reason)
+
+
 def staged_rows(classified: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select("entity_id", *by, *STAGED_COLUMNS)
 

@@ -326,11 +326,16 @@ def ingest_run_replay(spark: SparkSession, root: str, control: DataFrame | None
     ranges = spark.read.parquet(f"{out}/ranges")
 
     # Staged and rejected counts of every run: planned keys meet the responses visible to
-    # that run through an equi-join on (entity, key).
+    # that run through an equi-join on (entity, key). Bodies are parsed once per response;
+    # only the parsed number and a contract flag travel through the per-run choice.
+    parsed = ingest.parsed_flags(responses.withColumn("usable", usable))
     planned = ingest.expand_keys(ranges.where(F.col("lo").isNotNull()), by=("run_id", "run_idx"))
-    candidates = planned.join(responses, ["entity_id", "key"]).where(F.col("bucket") <= F.col("run_idx"))
-    classified = ingest.classify_chosen(ingest.choose_responses(candidates.drop("run_idx"), by=("run_id",)),
-                                        by=("run_id",))
+    candidates = planned.join(parsed, ["entity_id", "key"]).where(F.col("bucket") <= F.col("run_idx"))
+    pick = F.struct("response_id", "status", "usable", "num", "clean")
+    chosen = candidates.groupBy("run_id", "entity_id", "key").agg(
+        F.max_by(pick, F.struct("usable", "fetched_at", "response_id")).alias("c")).select(
+        "run_id", "entity_id", "key", "c.*")
+    classified = ingest.classify_flags(chosen, by=("run_id",))
     counts = classified.groupBy("run_id", "entity_id").agg(
         F.count_if(F.col("reason").isNull()).alias("staged"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"))
