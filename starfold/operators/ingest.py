@@ -44,6 +44,18 @@ KEY_BLOCK = 100_000
 OUTCOMES = ("ok", "not_found", "parse_error", "fetch_error")
 
 
+def control_scan(control: DataFrame, ids: list[int] | None = None) -> DataFrame:
+    """All control rows, or those of ``ids``; an id without a control row is an error."""
+    if ids is None:
+        return control
+    rows = control.where(F.col("entity_id").isin(list(ids)))
+    found = {r[0] for r in rows.select("entity_id").collect()}
+    missing = sorted(set(ids) - found)
+    if missing:
+        raise ValueError(f"unknown entity ids: {missing}")
+    return rows
+
+
 def resolve_full(mode: str | None) -> int:
     """1 when the run's mode parameter is exactly ``"1"``, else 0 (NULL included)."""
     return 1 if mode == "1" else 0
