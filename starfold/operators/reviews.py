@@ -17,6 +17,16 @@ from starfold.sources.tables import REVIEW_COLUMNS
 CORRECTABLE_COLUMNS = [c for c in REVIEW_COLUMNS if c not in ("review_id", "loaded_at")]
 
 
+def landing_order():
+    """Sort key of a review's landings: ``loaded_at``, then the values in table order.
+
+    Distinct landings can share a ``loaded_at``; ordering the tie on the values (NULL
+    lowest) keeps the same one on every run and in every retried task, whatever order the
+    shuffle delivers rows in.
+    """
+    return F.struct("loaded_at", *CORRECTABLE_COLUMNS)
+
+
 def distinct_landings(reviews: DataFrame) -> DataFrame:
     """Distinct landed rows, hash-partitioned by ``review_id``.
 
@@ -31,7 +41,7 @@ def latest_reviews(reviews: DataFrame, with_versions: bool = True) -> DataFrame:
     the number of distinct rows the review landed as."""
     rest = [c for c in REVIEW_COLUMNS if c != "review_id"]
     grouped = distinct_landings(reviews).groupBy("review_id").agg(
-        F.max_by(F.struct(*rest), "loaded_at").alias("_latest"),
+        F.max_by(F.struct(*rest), landing_order()).alias("_latest"),
         F.count(F.lit(1)).alias("versions"),
     )
     out = grouped.select("review_id", *[F.col(f"_latest.{c}").alias(c) for c in rest], "versions")
@@ -46,8 +56,8 @@ def correction_report(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("versions"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
-        F.min_by(payload, "loaded_at").alias("_first"),
-        F.max_by(payload, "loaded_at").alias("_last"),
+        F.min_by(payload, landing_order()).alias("_first"),
+        F.max_by(payload, landing_order()).alias("_last"),
     ).where(F.col("versions") >= 2)
     flags = [
         F.when(~F.col(f"_first.{c}").eqNullSafe(F.col(f"_last.{c}")), F.lit(c))
@@ -61,7 +71,7 @@ def lateness_profile(reviews: DataFrame) -> DataFrame:
     """Days from writing to first landing, bucketed, per year of review."""
     first = reviews.groupBy("review_id").agg(
         F.min("loaded_at").alias("first_loaded"),
-        F.min_by("review_date", "loaded_at").alias("review_date"),
+        F.min_by("review_date", landing_order()).alias("review_date"),
     )
     lag = F.datediff(F.to_date("first_loaded"), F.col("review_date"))
     bucket = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions.columns import (
     STAGED_COLUMNS,
+    TRACKED_COLUMNS,
     date_from_parts,
     date_key,
     date_key_from_parts,
@@ -21,7 +22,7 @@ from starfold.functions.columns import (
     text_cost,
 )
 from starfold.operators import history as hist
-from starfold.plans.history_sql import HISTORY_CTE, SQL_CHECKSUM, SQL_COST, sql_date_key
+from starfold.plans.history_sql import HISTORY_CTE, SQL_CHECKSUM, SQL_COST, history_cte, sql_date_key
 from starfold.session import new_work_path
 from starfold.sources.tables import Tables
 
@@ -133,6 +134,19 @@ def history_change_detect(spark: SparkSession, root: str, batch_at: dt.datetime
     return hist.change_detect(Tables(spark, root).comic_batches, batch_at)
 
 
+_BATCH_AT = "date_trunc('second', loaded_at)"
+HISTORY_CHANGE_DETECT_SQL = f"""WITH t AS (SELECT max({_BATCH_AT}) AS t FROM comic_batches),
+earlier AS (SELECT * FROM comic_batches WHERE {_BATCH_AT} < (SELECT t FROM t)),
+{history_cte("earlier")},
+this AS (SELECT num AS comic_id, {SQL_CHECKSUM} AS checksum, min(title) AS title FROM comic_batches
+         WHERE {_BATCH_AT} = (SELECT t FROM t) GROUP BY 1, 2),
+v AS (SELECT comic_id, checksum AS h FROM history
+      WHERE valid_from <= (SELECT t FROM t) AND valid_to > (SELECT t FROM t))
+SELECT this.comic_id, this.checksum, CASE WHEN v.h IS NULL THEN 'new' ELSE 'changed' END AS change, this.title
+FROM this LEFT JOIN v ON this.comic_id = v.comic_id
+WHERE v.h IS NULL OR v.h <> this.checksum"""
+
+
 def history_version_stats(spark: SparkSession, root: str) -> DataFrame:
     """Versions, first and latest start, first and last load per comic."""
     return hist.version_stats(comic_history(spark, root))
@@ -148,6 +162,15 @@ def comic_change_log(spark: SparkSession, root: str) -> DataFrame:
     return hist.change_log(comic_history(spark, root))
 
 
+_CHANGED_FLAGS = ", ".join(
+    f"CASE WHEN coalesce(p.{c}, '') <> coalesce(h.{c}, '') THEN '{c}' END" for c in TRACKED_COLUMNS)
+COMIC_CHANGE_LOG_SQL = f"""WITH {HISTORY_CTE},
+o AS (SELECT *, row_number() OVER (PARTITION BY comic_id ORDER BY valid_from) AS n FROM history)
+SELECT h.comic_id, h.valid_from, list_filter([{_CHANGED_FLAGS}], lambda x: x IS NOT NULL) AS changed_columns,
+       p.title AS previous_title, h.title
+FROM o h JOIN o p ON h.comic_id = p.comic_id AND p.n = h.n - 1"""
+
+
 def comic_version_churn_top(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The comics whose content changed most often."""
     return hist.churn_top(comic_history(spark, root), k)

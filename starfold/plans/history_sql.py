@@ -30,10 +30,12 @@ SQL_COST = "CAST(length(replace(title, ' ', '')) * 5 AS DECIMAL(8,2))"
 _STAGED = ", ".join(STAGED_COLUMNS)
 _TEXT = "year, month, day, title, safe_title, img, alt, link, news, transcript, extra_parts"
 
-# CTEs ending in ``history``: every batch folded in time order, comparing each accepted
-# row with the comic's previous accepted row.
-HISTORY_CTE = f"""
-hb AS (SELECT DISTINCT {_STAGED}, date_trunc('second', loaded_at) AS batch_at FROM comic_batches),
+
+# CTEs ending in ``history``: every batch of ``source`` folded in time order, comparing
+# each accepted row with the comic's previous accepted row.
+def history_cte(source: str = "comic_batches") -> str:
+    return f"""
+hb AS (SELECT DISTINCT {_STAGED}, date_trunc('second', loaded_at) AS batch_at FROM {source}),
 hk AS (SELECT batch_at, num FROM hb GROUP BY batch_at, num HAVING count(*) = 1),
 hp AS (SELECT hb.num AS comic_id, {sql_date_key()} AS date_key, {SQL_COST} AS cost,
               {SQL_CHECKSUM} AS checksum, {_TEXT}, hb.batch_at
@@ -47,3 +49,6 @@ history AS (
          batch_at AS loaded_at
   FROM hv WINDOW w AS (PARTITION BY comic_id ORDER BY batch_at))
 """
+
+
+HISTORY_CTE = history_cte()

@@ -14,17 +14,24 @@ from pyspark.sql import functions as F
 
 from starfold.operators import reports, reviews
 from starfold.operators.facts import clustered_write
-from starfold.plans.history_jobs import comic_history
 from starfold.operators.history import current
+from starfold.plans.history_jobs import comic_history
+from starfold.plans.history_sql import HISTORY_CTE
 from starfold.session import new_work_path
-from starfold.sources.tables import Tables
+from starfold.sources.tables import REVIEW_COLUMNS, Tables
+
+# Landing order of one review's rows: loaded_at, then the values in table order, NULL lowest.
+NEWEST_LANDING_FIRST = ", ".join(
+    ["loaded_at DESC"] + [f"{c} DESC NULLS LAST" for c in REVIEW_COLUMNS if c not in ("review_id", "loaded_at")])
+OLDEST_LANDING_FIRST = ", ".join(
+    ["loaded_at"] + [f"{c} NULLS FIRST" for c in REVIEW_COLUMNS if c not in ("review_id", "loaded_at")])
 
 # Newest distinct landing of every review, with its number of distinct rows.
-LATEST_REVIEWS_CTE = """
+LATEST_REVIEWS_CTE = f"""
 landed AS (SELECT DISTINCT * FROM comic_reviews),
 latest AS (
   SELECT * EXCLUDE (rn, versions) , versions FROM (
-    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DESC) AS rn,
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY {NEWEST_LANDING_FIRST}) AS rn,
            count(*) OVER (PARTITION BY review_id) AS versions
     FROM landed) WHERE rn = 1)
 """
@@ -76,6 +83,17 @@ def top_rated_comics(spark: SparkSession, root: str, k: int = 10, min_rated: int
     return reports.top_rated(summary, current(comic_history(spark, root)), k, min_rated)
 
 
+TOP_RATED_COMICS_SQL = f"""WITH {LATEST_REVIEWS_CTE}, {HISTORY_CTE},
+s AS (SELECT comic_num, CAST(sum(reviewer_rate) AS DOUBLE) / count(reviewer_rate) AS avg_rating,
+             count(reviewer_rate) AS rated
+      FROM latest GROUP BY comic_num HAVING count(reviewer_rate) >= 20),
+r AS (SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, rated DESC, comic_num) AS INTEGER) AS rank, *
+      FROM s)
+SELECT r.rank, r.comic_num, r.avg_rating, r.rated, h.title
+FROM r LEFT JOIN history h ON h.comic_id = r.comic_num AND h.valid_to = TIMESTAMP '9999-12-31'
+WHERE r.rank <= 10"""
+
+
 def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
     """Reviews, mean rating, rewards and active period per reviewer."""
     return reports.reviewer_activity(latest(spark, root))
@@ -138,9 +156,10 @@ def review_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     return reviews.lateness_profile(Tables(spark, root).comic_reviews)
 
 
-REVIEW_LATENESS_PROFILE_SQL = """WITH first AS (
-  SELECT review_id, min(loaded_at) AS first_loaded, arg_min(review_date, loaded_at) AS review_date
-  FROM comic_reviews GROUP BY review_id),
+REVIEW_LATENESS_PROFILE_SQL = f"""WITH first AS (
+  SELECT review_id, loaded_at AS first_loaded, review_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY {OLDEST_LANDING_FIRST}) AS rn
+    FROM comic_reviews) WHERE rn = 1),
 lag AS (SELECT review_date, CAST(CAST(first_loaded AS DATE) - review_date AS INTEGER) AS lag FROM first)
 SELECT CAST(year(review_date) AS INTEGER) AS review_year,
        CASE WHEN lag < 0 THEN 'negative' WHEN lag <= 2 THEN '0-2' WHEN lag <= 30 THEN '3-30'
@@ -154,6 +173,15 @@ def reviews_by_comic_version(spark: SparkSession, root: str) -> DataFrame:
     return reports.reviews_by_version(latest(spark, root), comic_history(spark, root))
 
 
+_VERSION_REVIEWS_CTE = f"""{LATEST_REVIEWS_CTE}, {HISTORY_CTE},
+vr AS (SELECT h.comic_id, h.valid_from, h.title, l.review_id, l.reviewer_rate
+       FROM history h LEFT JOIN latest l
+         ON l.comic_num = h.comic_id AND CAST(l.review_date AS TIMESTAMP) >= h.valid_from
+        AND CAST(l.review_date AS TIMESTAMP) < h.valid_to)"""
+REVIEWS_BY_COMIC_VERSION_SQL = f"""WITH {_VERSION_REVIEWS_CTE}
+SELECT comic_id, valid_from, title, count(review_id) AS reviews FROM vr GROUP BY 1, 2, 3"""
+
+
 def reward_rate_by_rating(spark: SparkSession, root: str) -> DataFrame:
     """How often reviews are rewarded at each rating value."""
     return reports.reward_rate_by_rating(latest(spark, root))
@@ -170,6 +198,18 @@ def review_correction_report(spark: SparkSession, root: str) -> DataFrame:
     return reviews.correction_report(Tables(spark, root).comic_reviews)
 
 
+_CORRECTED = [c for c in REVIEW_COLUMNS if c not in ("review_id", "loaded_at")]
+_CORRECTION_FLAGS = ", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in _CORRECTED)
+REVIEW_CORRECTION_REPORT_SQL = f"""WITH landed AS (SELECT DISTINCT * FROM comic_reviews),
+o AS (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY {OLDEST_LANDING_FIRST}) AS up,
+             row_number() OVER (PARTITION BY review_id ORDER BY {NEWEST_LANDING_FIRST}) AS down,
+             count(*) OVER (PARTITION BY review_id) AS versions FROM landed)
+SELECT f.review_id, f.versions, f.loaded_at AS first_loaded, l.loaded_at AS last_loaded,
+       list_filter([{_CORRECTION_FLAGS}], lambda x: x IS NOT NULL) AS changed
+FROM o f JOIN o l ON f.review_id = l.review_id AND f.up = 1 AND l.down = 1
+WHERE f.versions >= 2"""
+
+
 def reward_mismatch_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Reviews whose reward flag disagrees with the reward amount."""
     return reviews.reward_mismatches(latest(spark, root))
@@ -221,6 +261,12 @@ def comic_rating_by_version(spark: SparkSession, root: str) -> DataFrame:
     return reports.rating_by_version(latest(spark, root), comic_history(spark, root))
 
 
+COMIC_RATING_BY_VERSION_SQL = f"""WITH {_VERSION_REVIEWS_CTE}
+SELECT comic_id, valid_from, title, count(review_id) AS reviews, count(reviewer_rate) AS rated,
+       CAST(sum(reviewer_rate) AS DOUBLE) / count(reviewer_rate) AS avg_rating
+FROM vr GROUP BY 1, 2, 3"""
+
+
 NATIONALITY_RATING_SUMMARY_SQL = f"""WITH {LATEST_REVIEWS_CTE},
 p AS (SELECT reviewer_id, CASE WHEN nationality IS NULL OR trim(nationality) = '' THEN 'unknown'
                                ELSE lower(trim(nationality)) END AS nat FROM reviewers)
