@@ -78,3 +78,28 @@ def test_contract_check_cases(spark):
     rows = [(rid, 1, rid, "u", 200, b, None, dt.datetime(2023, 1, 1)) for rid, b in bodies]
     got = sorted(tuple(r) for r in ingest.staging_contract_check(spark.createDataFrame(rows, SCHEMAS["api_responses"])).collect())
     assert got == [(1, "title", "not_null"), (2, "title", "length"), (3, "num", "type")]
+
+
+def test_every_extracted_key_is_staged_or_rejected(spark, data_root, scratch):
+    """The reject report and the staged rows split the extracted keys between them."""
+    from pyspark.sql import functions as F
+
+    from starfold.plans import ingest_jobs
+
+    for tables in ("sf0.01", "odd"):
+        root = f"{data_root}/{tables}"
+        extract = ingest_jobs.multi_entity_extract(spark, root)
+        rejects = ingest_jobs.fetch_reject_report(spark, root)
+        staged = ingest_jobs.incremental_ingest(spark, root, out_dir=f"{scratch}/{tables}")
+
+        def per_entity(df):
+            return {r[0]: r[1] for r in df.groupBy("entity_id").count().collect()}
+
+        e, r, s = per_entity(extract), per_entity(rejects), per_entity(staged)
+        assert all(e[k] == r.get(k, 0) + s.get(k, 0) for k in e) and set(r) | set(s) <= set(e)
+        joined = rejects.join(extract.select("entity_id", "key", "outcome", F.col("status").alias("s")),
+                              ["entity_id", "key"], "left")
+        assert joined.where(F.col("outcome").isNull()).count() == 0
+        assert joined.where((F.col("outcome") != "ok") & (F.col("reason") != F.col("outcome"))).count() == 0
+        assert joined.where((F.col("outcome") == "ok") & ~F.col("reason").isin("contract", "duplicate_key")).count() == 0
+        assert joined.where(~F.col("status").eqNullSafe(F.col("s"))).count() == 0

@@ -70,3 +70,14 @@ def test_unknown_rule_is_an_error(spark, sf0001):
 
     with pytest.raises(ValueError):
         quality_jobs.quality_run(spark, sf0001, rule_ids=["NOPE"])
+
+
+def test_match_classification(spark):
+    ledger = spark.createDataFrame([
+        ("R", "a", "m", T[0], True, False, None),
+        ("R", "b", "m", T[0], False, True, T[1]),
+        ("S", "x", "m", T[0], True, False, None),
+    ], quality.LEDGER_SCHEMA)
+    found = spark.createDataFrame([("R", "a", "m"), ("R", "c", "m"), ("S", "y", "m")], quality.FINDING_SCHEMA)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in quality.classify_matches(ledger, found, ["R"]).collect()}
+    assert got == {("R", "a"): ("matched", True), ("R", "b"): ("gone", False), ("R", "c"): ("new", None)}
