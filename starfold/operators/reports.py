@@ -34,16 +34,30 @@ def review_duration_by_comic(latest: DataFrame) -> DataFrame:
     return g.withColumn("avg_duration_s", F.col("total_duration_s").cast("double") / F.col("timed"))
 
 
-def rating_summary_by_comic(latest: DataFrame) -> DataFrame:
-    return latest.groupBy("comic_num").agg(
+def rating_summary(latest: DataFrame, key: str, *extra) -> DataFrame:
+    """Reviews, rated reviews, mean, minimum and maximum rating per ``key``."""
+    return latest.groupBy(key).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("reviewer_rate").alias("rated"),
         _mean("reviewer_rate").alias("avg_rating"),
         F.min("reviewer_rate").alias("min_rating"),
         F.max("reviewer_rate").alias("max_rating"),
+        *extra,
     )
 
 
+def rating_summary_by_comic(latest: DataFrame) -> DataFrame:
+    return rating_summary(latest, "comic_num")
+
+
+def rating_summary_by_author(latest: DataFrame) -> DataFrame:
+    """Ratings the reviews of each author's comics received, with the number of reviews
+    whose reward flag and amount disagree."""
+    from starfold.operators.reviews import reward_mismatch_kind
+
+    return rating_summary(latest, "author_id", F.count(reward_mismatch_kind()).alias("reward_mismatches"))
+
+
 def top_rated(summary: DataFrame, current_titles: DataFrame, k: int = 10, min_rated: int = 20) -> DataFrame:
     """The ``k`` best-rated comics among those with at least ``min_rated`` ratings.
 

@@ -77,6 +77,20 @@ SELECT comic_num, count(*) AS reviews, count(reviewer_rate) AS rated,
 FROM latest GROUP BY comic_num"""
 
 
+def author_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings received per author, with inconsistent reward records."""
+    return reports.rating_summary_by_author(latest(spark, root))
+
+
+AUTHOR_RATING_SUMMARY_SQL = f"""WITH {LATEST_REVIEWS_CTE}
+SELECT author_id, count(*) AS reviews, count(reviewer_rate) AS rated,
+       CAST(sum(reviewer_rate) AS DOUBLE) / count(reviewer_rate) AS avg_rating,
+       min(reviewer_rate) AS min_rating, max(reviewer_rate) AS max_rating,
+       count(*) FILTER (WHERE (is_reward AND reward_amount IS NULL)
+                         OR (NOT is_reward AND reward_amount IS NOT NULL)) AS reward_mismatches
+FROM latest GROUP BY author_id"""
+
+
 def top_rated_comics(spark: SparkSession, root: str, k: int = 10, min_rated: int = 20) -> DataFrame:
     """The best-rated comics with enough ratings, with their current titles."""
     summary = reports.rating_summary_by_comic(latest(spark, root))
