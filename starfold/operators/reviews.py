@@ -8,8 +8,13 @@ landings each, so no group grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from starfold.sources.tables import REVIEW_COLUMNS
 
@@ -48,6 +53,41 @@ def latest_reviews(reviews: DataFrame, with_versions: bool = True) -> DataFrame:
     return out if with_versions else out.drop("versions")
 
 
+def _first_seeing_run(run_times: list[dt.datetime]):
+    """1-based index of the first run (times ascending) at or after a load time; one past
+    the last run when no run sees it. A vectorised binary search over the run times."""
+    times = np.array(sorted(run_times), dtype="datetime64[us]")
+
+    @F.pandas_udf(IntegerType())
+    def first_run(loaded: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(times, loaded.values.astype("datetime64[us]"), side="left") + 1,
+                         dtype="int32")
+
+    return first_run
+
+
+def newest_landing_spans(reviews: DataFrame, run_times: list[dt.datetime]) -> DataFrame:
+    """Each review landing that is the newest for some run of a schedule (a run sees rows
+    loaded at or before its time), with the 1-based runs ``[first_run, end_run)`` for
+    which it is. One shuffle on ``review_id`` serves every run, and each landing is kept
+    once: in landing order the first run that sees a landing never decreases, so a
+    landing is the newest from its own first run up to the first run of the next one.
+    """
+    n = len(run_times)
+    order = Window.partitionBy("review_id").orderBy(
+        "loaded_at", *[F.col(c).asc_nulls_first() for c in CORRECTABLE_COLUMNS])
+    seen = distinct_landings(reviews).withColumn("first_run", _first_seeing_run(run_times)(F.col("loaded_at")))
+    spans = seen.where(F.col("first_run") <= n).withColumn(
+        "end_run", F.coalesce(F.lead("first_run").over(order), F.lit(n + 1)))
+    return spans.where(F.col("end_run") > F.col("first_run")).select(*REVIEW_COLUMNS, "first_run", "end_run")
+
+
+def newest_as_of_run(spans: DataFrame, run_idx: int) -> DataFrame:
+    """The newest landing of every review as run ``run_idx`` saw it: a filter, no shuffle."""
+    i = F.lit(run_idx)
+    return spans.where((F.col("first_run") <= i) & (F.col("end_run") > i)).select(*REVIEW_COLUMNS)
+
+
 def correction_report(reviews: DataFrame) -> DataFrame:
     """Reviews that landed as two or more distinct rows, with the columns that differ
     between the first and the last landing (NULL equal to NULL)."""

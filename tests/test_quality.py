@@ -81,3 +81,25 @@ def test_match_classification(spark):
     found = spark.createDataFrame([("R", "a", "m"), ("R", "c", "m"), ("S", "y", "m")], quality.FINDING_SCHEMA)
     got = {(r[0], r[1]): (r[2], r[3]) for r in quality.classify_matches(ledger, found, ["R"]).collect()}
     assert got == {("R", "a"): ("matched", True), ("R", "b"): ("gone", False), ("R", "c"): ("new", None)}
+
+
+def test_newest_landing_spans_equal_one_reduction_per_run(spark, data_root):
+    """The one-shuffle newest-landing spans give, for each run, what reducing the rows
+    loaded at or before that run gives, including runs before any and after all landings."""
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from starfold.operators.reviews import latest_reviews, newest_as_of_run, newest_landing_spans
+    from starfold.sources.tables import Tables
+
+    reviews = Tables(spark, f"{data_root}/odd").comic_reviews
+    lo, hi = reviews.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    mid = sorted(r[0] for r in reviews.select("loaded_at").distinct().collect())
+    times = [lo - dt.timedelta(days=1), mid[len(mid) // 3], mid[len(mid) // 3], mid[2 * len(mid) // 3], hi,
+             hi + dt.timedelta(days=1)]
+    spans = newest_landing_spans(reviews, times).cache()
+    for i, t in enumerate(times, start=1):
+        want = latest_reviews(reviews.where(F.col("loaded_at") <= F.lit(t)), with_versions=False)
+        got = newest_as_of_run(spans, i)
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect())), i
