@@ -1,7 +1,9 @@
-"""Durable intermediate tables and a fixed-size membership filter."""
+"""Durable intermediate tables, a fixed-size membership filter, and small batches for Python."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +58,11 @@ def keep_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFra
     wanted = ids.toDF("wanted_id").hint("shuffle_hash")
     rows = docs.select(F.col(id_col).alias("row_id"), F.struct("*").alias("row"))
     return rows.join(wanted, F.col("row_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("row.*")
+
+
+def in_slices(batches: Iterator, rows: int = 500) -> Iterator:
+    """Cut the pandas batches that Spark hands to a function into smaller ones, so that results
+    of long texts leave the worker before a whole batch is done."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]

@@ -14,6 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfold.llm.storage import in_slices
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Between a visible character and a following space or line feed the split pattern always
@@ -58,7 +60,7 @@ def token_ids(ranks: Broadcast, text: Column) -> Column:
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = encoding_of(ranks.value)
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pd.Series([encode_text(encoding, text).tobytes() for text in texts], dtype=object)
 
     return encode(text)
@@ -69,7 +71,7 @@ def token_bytes(ranks: Broadcast, ids: Column) -> Column:
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = encoding_of(ranks.value)
-        for rows in batches:
+        for rows in in_slices(batches):
             yield pd.Series([encoding.decode_bytes(np.frombuffer(row or b"", "<u4").tolist()) for row in rows],
                             dtype=object)
 
