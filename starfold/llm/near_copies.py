@@ -159,7 +159,10 @@ def verify_groups(texts: DataFrame, sets: DataFrame, candidates: DataFrame, n: i
                                    None if key[1] == key[2] else rows["block"].to_numpy())
         return pd.DataFrame({"text_id": rows["id"], "leader": rows["id"].to_numpy()[leaders], "links": links})
 
-    return cells.groupBy("root", "first", "second").applyInPandas(compare, "text_id long, leader long, links long")
+    # A stated number of partitions keeps adaptive execution from merging these small but slow groups.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (cells.repartition(tasks, "root", "first", "second").groupBy("root", "first", "second")
+            .applyInPandas(compare, "text_id long, leader long, links long"))
 
 
 def link_sets(grams: list[np.ndarray], copies: np.ndarray, threshold: float,

@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfold.llm.storage import in_slices
 from starfold.llm.tokens import SPLIT_PATTERN, encoding_of
 
 PRE_TOKEN = regex.compile(SPLIT_PATTERN)
@@ -125,7 +126,7 @@ def count_trees(ranks: Broadcast, text: Column) -> Column:
     @F.pandas_udf("binary")
     def build(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = PreTokenCounter(encoding_of(ranks.value))
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pd.Series([counter.leaves(text or "").tobytes() for text in texts], dtype=object)
 
     return build(text)
@@ -145,7 +146,7 @@ def recount_edited(docs: DataFrame, ranks: Broadcast, id_col: str = "doc_id", te
     """
     def recount(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = PreTokenCounter(encoding_of(ranks.value))
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc, text, leaves, edits in zip(batch["id"], batch["text"], batch["tree"], batch["edits"]):
                 tree, text, encoded = CountTree(np.frombuffer(leaves, "<u4").reshape(2, -1)), text or "", 0

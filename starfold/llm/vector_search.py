@@ -40,6 +40,7 @@ class PivotTable:
             distances.append(np.sqrt(((points - self.pivots[-1]) ** 2).sum(axis=1)))
             nearest = np.minimum(nearest, distances[-1])
         self.distances = np.array(distances)
+        self.largest, self.copies = float(np.abs(self.vectors).max(initial=0)), {}
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
         """The k best (id, score), higher scores first and smaller ids first among equals.
@@ -55,15 +56,28 @@ class PivotTable:
         most = ((point ** 2).sum() + self.square - least ** 2) / 2
         most += 0.5 + 1e-9 * self.square
         order = np.argsort(-most, kind="stable")
+        vectors = self._exact_copy(float(np.abs(query).max(initial=0)))
+        query = query.astype(vectors.dtype)
         best, at, step = [], 0, 64
         while at < len(order) and (len(best) < k or most[order[at]] >= best[-1][0]):
             places = order[at:at + step]
-            places = places[self.ids[places] != query_id]
-            found = zip((self.vectors[places] @ query).tolist(), self.ids[places].tolist())
+            scores = (vectors.take(places, axis=0) @ query).astype(np.int64)
+            able = (self.ids[places] != query_id) & (scores >= (best[-1][0] if len(best) == k else scores.min()))
+            if len(best) < k < able.sum():
+                able &= scores >= np.partition(scores[able], -k)[-k]
+            found = zip(scores[able].tolist(), self.ids[places][able].tolist())
             best = sorted([*best, *found], key=lambda x: (-x[0], x[1]))[:k]
             at, step = at + step, step * 2
         return [(i, score) for score, i in best]
 
+    def _exact_copy(self, largest: float) -> np.ndarray:
+        """The vectors in the fastest type that holds every sum of products exactly."""
+        most = self.largest * largest * self.vectors.shape[1]
+        kind = np.float32 if most < 2 ** 24 else np.float64 if most < 2 ** 53 else np.int64
+        if kind not in self.copies:
+            self.copies[kind] = self.vectors.astype(kind)
+        return self.copies[kind]
+
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 16) -> DataFrame:
     """The ``k`` vectors with the highest inner product for every query, without itself.
