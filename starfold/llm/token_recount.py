@@ -16,7 +16,7 @@ from starfold.llm.storage import in_slices
 from starfold.llm.tokens import SPLIT_PATTERN, encoding_of
 
 PRE_TOKEN = regex.compile(SPLIT_PATTERN)
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 class PreTokenCounter:
