@@ -107,9 +107,16 @@ def backfill_facts(latest: DataFrame, history: DataFrame, days: list[dt.date]) -
     )
     by_comic = per_day.groupBy("comic_id").agg(
         F.map_from_entries(F.collect_list(F.struct("at", "a"))).alias("_versions"))
-    joined = latest.join(by_comic, F.col("comic_num") == F.col("comic_id"), "left").drop("comic_id")
-    exploded = joined.select("*", F.explode(day_array).alias("_at"))
-    a = F.element_at(F.col("_versions"), F.col("_at"))
+    # The map becomes one (day, attributes) entry per row in the comic's own rows, so that
+    # review rows carry a list only until it is exploded.
+    days_of = by_comic.select("comic_id", F.transform(day_array, lambda d: F.struct(
+        d.alias("at"), F.element_at("_versions", d).alias("a"))).alias("_days"))
+    joined = latest.join(days_of, F.col("comic_num") == F.col("comic_id"), "left").drop("comic_id")
+    no_versions = F.transform(day_array, lambda d: F.struct(
+        d.alias("at"), F.lit(None).cast(days_of.schema["_days"].dataType.elementType["a"].dataType).alias("a")))
+    exploded = (joined.withColumn("_day", F.explode(F.coalesce("_days", no_versions))).drop("_days")
+                .withColumn("_at", F.col("_day.at")))
+    a = F.col("_day.a")
     return exploded.select(
         date_key("_at").alias("snapshot_key"),
         "review_id",
@@ -136,9 +143,10 @@ def clustered_write(df: DataFrame, path: str, key: str, partitions: int | None =
                     max_records_per_file: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted by ``key``: each file holds a sorted,
     disjoint key range, so a lookup of one key opens at most one file (Parquet footers'
-    min/max statistics let the reader skip the others)."""
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    out = df.repartitionByRange(int(n), key).sortWithinPartitions(key).write.mode("overwrite")
+    min/max statistics let the reader skip the others). Without ``partitions``, adaptive
+    execution sizes the files."""
+    ranged = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
+    out = ranged.sortWithinPartitions(key).write.mode("overwrite")
     if max_records_per_file:
         out = out.option("maxRecordsPerFile", max_records_per_file)
     out.parquet(path)

@@ -293,8 +293,3 @@ def churn_top(history: DataFrame, k: int = 20) -> DataFrame:
         F.col("versions").desc(), F.col("comic_id").asc()).limit(k)
     w = Window.orderBy(F.col("versions").desc(), F.col("comic_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "comic_id", "versions")
-
-
-def date_of_parts(df: DataFrame) -> DataFrame:
-    """Comic creation date of each version, from its year, month and day parts."""
-    return df.withColumn("created_on", date_from_parts("year", "month", "day"))

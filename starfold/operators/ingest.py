@@ -37,12 +37,9 @@ TEXT_FIELDS = [c for c in STAGED_COLUMNS if c != "num"]
 # Every staging field read as text: strings unescaped, other JSON values as their JSON text.
 _TEXT_SCHEMA = ", ".join(f"`{c}` string" for c in STAGED_COLUMNS)
 
-# Plans larger than this many rows are joined by key blocks instead of being broadcast.
-BROADCAST_PLAN_MAX_ROWS = 100_000
+# Width of the key blocks that planned ranges are cut into.
 KEY_BLOCK = 100_000
 
-OUTCOMES = ("ok", "not_found", "parse_error", "fetch_error")
-
 
 def control_scan(control: DataFrame, ids: list[int] | None = None) -> DataFrame:
     """All control rows, or those of ``ids``; an id without a control row is an error."""
@@ -108,45 +105,30 @@ def expand_keys(plan: DataFrame, by: tuple[str, ...] = (), block: int = KEY_BLOC
 
 def planned_fetch_urls(plan: DataFrame, control: DataFrame) -> DataFrame:
     """One fetch URL per planned key: the endpoint with every ``/info`` keyed."""
-    endpoints = control.select("entity_id", "endpoint")
-    local = bounded_local_copy(endpoints)
-    keys = expand_keys(plan)
-    return keys.join(F.broadcast(local) if local is not None else endpoints, "entity_id").select(
+    return expand_keys(plan).join(control.select("entity_id", "endpoint"), "entity_id").select(
         "entity_id", "key", keyed_url("endpoint", "key").alias("url"))
 
 
-def bounded_local_copy(df: DataFrame, limit: int = BROADCAST_PLAN_MAX_ROWS) -> DataFrame | None:
-    """A driver-held copy of ``df`` if it has at most ``limit`` rows, else None.
-
-    Plans have one row per entity (or per run and entity), so this materialises them once
-    instead of recomputing their aggregate for the size check and again for the join.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
 def planned_candidates(responses: DataFrame, plan: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Responses whose (entity, key) lies in a planned range, tagged with the plan's ``by``
-    columns. A small plan is broadcast (a hash join on the entity with a range test);
-    a large one is cut into key blocks and joined on (entity, block)."""
-    p = plan.select("entity_id", *by, "lo", "hi")
-    in_range = (F.col("r.entity_id") == F.col("p.entity_id")) & F.col("r.key").between(F.col("p.lo"), F.col("p.hi"))
-    local = bounded_local_copy(p)
-    if local is not None:
-        j = responses.alias("r").join(F.broadcast(local.alias("p")), in_range, "inner")
-    else:
-        blocks = p.select("*", F.explode(F.sequence(F.floor(F.col("lo") / KEY_BLOCK),
-                                                    F.floor(F.col("hi") / KEY_BLOCK))).alias("_blk"))
-        r = responses.withColumn("_blk", F.floor(F.col("key") / KEY_BLOCK))
-        j = r.alias("r").join(blocks.alias("p"), in_range & (F.col("r._blk") == F.col("p._blk")), "inner")
-    return j.select("r.*", *[F.col(f"p.{c}") for c in by])
+    columns. Ranges are cut into key blocks and joined on (entity, block), so a plan of any
+    size is an equality join, which adaptive execution broadcasts or splits as it measures."""
+    first, last = F.floor(F.col("lo") / KEY_BLOCK), F.floor(F.col("hi") / KEY_BLOCK)
+    p = plan.select("entity_id", *by, "lo", "hi", F.explode(F.sequence(first, last)).alias("_blk")).alias("p")
+    r = responses.withColumn("_blk", F.floor(F.col("key") / KEY_BLOCK)).alias("r")
+    j = r.join(p, (F.col("r.entity_id") == F.col("p.entity_id")) & (F.col("r._blk") == F.col("p._blk"))
+               & F.col("r.key").between(F.col("p.lo"), F.col("p.hi")))
+    return j.select(*[F.col(f"r.{c}") for c in responses.columns], *[F.col(f"p.{c}") for c in by])
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the whole text is one JSON object.
+
+    ``json_object_keys`` stops after the object; as the only item of an array, text behind it
+    fails to parse or counts as another item.
+    """
+    items = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    return F.json_object_keys(body).isNotNull() & (items == 1)
 
 
 def choose_responses(candidates: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -171,8 +153,9 @@ def parse_payload_columns(body: Column) -> dict[str, Column]:
     ``num`` is kept only when it is a JSON integer fitting 64 bits; a quoted or fractional
     number gives NULL. Objects and arrays are kept as their JSON text.
     """
-    text = F.from_json(body, _TEXT_SCHEMA)
-    integer = F.from_json(body, "num bigint")
+    # With options stated, Spark keeps one parse for all fields instead of one for each.
+    text = F.from_json(body, _TEXT_SCHEMA, {"mode": "PERMISSIVE"})
+    integer = F.from_json(body, "num bigint", {"mode": "PERMISSIVE"})
     known = F.array(*[F.lit(c) for c in STAGED_COLUMNS])
     cols = {"num": integer.getField("num")}
     for c in TEXT_FIELDS:
@@ -190,6 +173,11 @@ def payload_parse(responses: DataFrame) -> DataFrame:
         cols["unknown_fields"].alias("unknown_fields"))
 
 
+def _same_num() -> list[Column]:
+    """Grouping by num; keys without one (failed fetches) are spread by key instead of sharing a group."""
+    return [F.col("num"), F.when(F.col("num").isNull(), F.col("key"))]
+
+
 def contract_violations(parsed: DataFrame, num_text: str = "_num_text") -> Column:
     """Array of ``(column_name, rule)`` staging-contract violations of a parsed row."""
     checks = []
@@ -227,7 +215,7 @@ def classify_chosen(chosen: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
                            *[cols[c].alias(c) for c in STAGED_COLUMNS], cols["_num_text"].alias("_num_text"))
     checked = parsed.withColumn("_violations", contract_violations(parsed))
     clean = ok & (F.size("_violations") == 0)
-    w = Window.partitionBy("entity_id", F.col("num"), *by)
+    w = Window.partitionBy("entity_id", *_same_num(), *by)
     with_dups = checked.withColumn("_clean", clean).withColumn(
         "_dups", F.count(F.when(F.col("_clean"), F.lit(1))).over(w))
     reason = (F.when(~ok, F.col("outcome")).when(~F.col("_clean"), F.lit("contract"))
@@ -251,7 +239,7 @@ def classify_flags(chosen: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     the fetch outcome, ``contract``, ``duplicate_key`` or NULL when staged."""
     outcome = (F.when(F.col("usable"), "ok").when(F.col("status") == 404, "not_found")
                .when(F.col("status") == 200, "parse_error").otherwise("fetch_error"))
-    w = Window.partitionBy("entity_id", F.col("num"), *by)
+    w = Window.partitionBy("entity_id", *_same_num(), *by)
     dups = F.count(F.when(F.col("clean"), F.lit(1))).over(w)
     reason = (F.when(~F.col("usable"), outcome).when(~F.col("clean"), F.lit("contract"))
               .when(dups > 1, F.lit("duplicate_key")))
@@ -288,7 +276,7 @@ def control_advance(control: DataFrame, plan: DataFrame, chosen: DataFrame, mode
 def missing_keys(responses: DataFrame) -> DataFrame:
     """Keys up to each entity's high mark the source never served with status 200, with the
     number of fetches and the status of the latest one."""
-    marks = source_high_marks(responses).where(F.col("high_mark").isNotNull()).select(
+    marks = source_high_marks(responses).where(F.col("high_mark") >= 1).select(
         "entity_id", F.lit(1).cast("bigint").alias("lo"), F.col("high_mark").alias("hi"))
     keys = expand_keys(marks)
     per_key = responses.groupBy("entity_id", "key").agg(

@@ -66,8 +66,9 @@ def top_rated(summary: DataFrame, current_titles: DataFrame, k: int = 10, min_ra
     """
     order = [F.col("avg_rating").desc(), F.col("rated").desc(), F.col("comic_num").asc()]
     top = summary.where(F.col("rated") >= min_rated).select("comic_num", "avg_rating", "rated").orderBy(*order).limit(k)
-    titled = current_titles.select(F.col("comic_id").alias("comic_num"), "title").join(
-        F.broadcast(top), "comic_num", "right")
+    titles = current_titles.select(F.col("comic_id").alias("comic_num"), "title").join(
+        F.broadcast(top.select("comic_num")), "comic_num", "left_semi")
+    titled = top.join(titles, "comic_num", "left")
     return titled.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                          "comic_num", "avg_rating", "rated", "title")
 

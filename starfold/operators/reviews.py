@@ -20,16 +20,19 @@ from starfold.sources.tables import REVIEW_COLUMNS
 
 # Review value columns compared by the correction report, in table order.
 CORRECTABLE_COLUMNS = [c for c in REVIEW_COLUMNS if c not in ("review_id", "loaded_at")]
+# Order that settles landings with equal times. The comments, by far the widest column, come
+# last: leaving them out never changes which other values win.
+TIE_COLUMNS = [c for c in CORRECTABLE_COLUMNS if c != "review_comments"] + ["review_comments"]
 
 
-def landing_order():
-    """Sort key of a review's landings: ``loaded_at``, then the values in table order.
+def landing_order(with_comments: bool = True):
+    """Sort key of a review's landings: ``loaded_at``, then the values.
 
     Distinct landings can share a ``loaded_at``; ordering the tie on the values (NULL
     lowest) keeps the same one on every run and in every retried task, whatever order the
     shuffle delivers rows in.
     """
-    return F.struct("loaded_at", *CORRECTABLE_COLUMNS)
+    return F.struct("loaded_at", *(TIE_COLUMNS if with_comments else TIE_COLUMNS[:-1]))
 
 
 def distinct_landings(reviews: DataFrame) -> DataFrame:
@@ -41,15 +44,18 @@ def distinct_landings(reviews: DataFrame) -> DataFrame:
     return reviews.select(*REVIEW_COLUMNS).repartition("review_id").dropDuplicates()
 
 
-def latest_reviews(reviews: DataFrame, with_versions: bool = True) -> DataFrame:
-    """One row per review: its landing with the greatest ``loaded_at``, plus ``versions``,
-    the number of distinct rows the review landed as."""
-    rest = [c for c in REVIEW_COLUMNS if c != "review_id"]
-    grouped = distinct_landings(reviews).groupBy("review_id").agg(
-        F.max_by(F.struct(*rest), landing_order()).alias("_latest"),
-        F.count(F.lit(1)).alias("versions"),
-    )
-    out = grouped.select("review_id", *[F.col(f"_latest.{c}").alias(c) for c in rest], "versions")
+def latest_reviews(reviews: DataFrame, with_versions: bool = True, with_comments: bool = True) -> DataFrame:
+    """One row per review: its landing with the greatest ``loaded_at``, and on request
+    ``versions``, the number of distinct rows the review landed as.
+
+    Without versions and comments, which few jobs need, the comments are neither read nor
+    shuffled.
+    """
+    columns = [c for c in REVIEW_COLUMNS if with_comments or c != "review_comments"]
+    landed = distinct_landings(reviews) if with_versions else reviews.select(*columns).repartition("review_id")
+    newest = landed.groupBy("review_id").agg(F.max(landing_order(with_comments)).alias("_latest"),
+                                             F.count(F.lit(1)).alias("versions"))
+    out = newest.select("review_id", *[F.col(f"_latest.{c}").alias(c) for c in columns[1:]], "versions")
     return out if with_versions else out.drop("versions")
 
 
@@ -75,7 +81,7 @@ def newest_landing_spans(reviews: DataFrame, run_times: list[dt.datetime]) -> Da
     """
     n = len(run_times)
     order = Window.partitionBy("review_id").orderBy(
-        "loaded_at", *[F.col(c).asc_nulls_first() for c in CORRECTABLE_COLUMNS])
+        "loaded_at", *[F.col(c).asc_nulls_first() for c in TIE_COLUMNS])
     seen = distinct_landings(reviews).withColumn("first_run", _first_seeing_run(run_times)(F.col("loaded_at")))
     spans = seen.where(F.col("first_run") <= n).withColumn(
         "end_run", F.coalesce(F.lead("first_run").over(order), F.lit(n + 1)))
@@ -111,7 +117,7 @@ def lateness_profile(reviews: DataFrame) -> DataFrame:
     """Days from writing to first landing, bucketed, per year of review."""
     first = reviews.groupBy("review_id").agg(
         F.min("loaded_at").alias("first_loaded"),
-        F.min_by("review_date", landing_order()).alias("review_date"),
+        F.min_by("review_date", landing_order(with_comments=False)).alias("review_date"),
     )
     lag = F.datediff(F.to_date("first_loaded"), F.col("review_date"))
     bucket = (

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import bisect
 import datetime as dt
+import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -20,8 +21,6 @@ from starfold.session import new_work_path
 from starfold.sources.tables import Tables
 
 DEFAULT_MODE = "0"
-# Upper bound on the trigger schedule read to the Spark driver by the run replay.
-MAX_SCHEDULED_RUNS = 1_000_000
 
 
 def default_run_time(spark: SparkSession, root: str) -> dt.datetime:
@@ -137,33 +136,35 @@ def control_advance(spark: SparkSession, root: str, mode: str | None = DEFAULT_M
     return ingest.control_advance(t.entity_control, plan, chosen, mode, at or default_run_time(spark, root))
 
 
-def run_ingest(spark: SparkSession, control: DataFrame, responses: DataFrame, mode: str | None,
-               at: dt.datetime, out_dir: str) -> dict[str, str]:
-    """One load: plan, extract, parse, check and stage every control entity, quarantine
-    rejects, then write the advanced control table. Returns the written locations.
+def stage_run(control: DataFrame, responses: DataFrame, mode: str | None, at: dt.datetime,
+              out_dir: str) -> tuple[dict[str, str], DataFrame]:
+    """One load up to its staging: plan, extract, parse, check and stage every control entity and
+    quarantine rejects. Returns the written locations and the next control table, not yet
+    written.
 
-    The classified keys are written once, so staging, rejects and the control update read
-    one durable copy instead of recomputing the extract. Staging is one partition per
-    entity; an entity with nothing staged gets an empty partition, replacing old rows.
+    Everything goes to a new folder under ``out_dir``, so a run never writes over tables that
+    it, or a run before it, reads. The classified keys are written once; staging, rejects and
+    the control update read that copy instead of repeating the extract.
     """
-    marks = ingest.source_high_marks(responses)
-    plan = ingest.load_range_plan(control, marks, mode)
+    spark, run_dir = control.sparkSession, f"{out_dir}/run-{uuid.uuid4().hex}"
+    plan = ingest.load_range_plan(control, ingest.source_high_marks(responses), mode)
     chosen = ingest.choose_responses(ingest.planned_candidates(responses, plan))
-    ingest.classify_chosen(chosen).write.mode("overwrite").parquet(f"{out_dir}/classified")
-    classified = spark.read.parquet(f"{out_dir}/classified")
-    staging = f"{out_dir}/staging"
-    obs = Observation("staged")
-    staged = ingest.staged_rows(classified)
-    (staged.observe(obs, F.collect_set("entity_id").alias("entities"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("entity_id").parquet(staging))
-    written = set(obs.get["entities"] or [])
-    entity_ids = [r[0] for r in control.select("entity_id").collect()]
-    for entity in entity_ids:
-        if entity not in written:
-            staged.limit(0).drop("entity_id").write.mode("overwrite").parquet(f"{staging}/entity_id={entity}")
-    ingest.reject_rows(classified).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    ingest.control_advance(control, plan, classified, mode, at).write.mode("overwrite").parquet(f"{out_dir}/control")
-    return {"staging": staging, "rejects": f"{out_dir}/rejects", "control": f"{out_dir}/control"}
+    paths = {name: f"{run_dir}/{name}" for name in ("classified", "staging", "rejects", "control")}
+    rows = ingest.classify_chosen(chosen)
+    rows.write.parquet(paths["classified"])
+    classified = spark.read.schema(rows.schema).parquet(paths["classified"])
+    ingest.staged_rows(classified).write.partitionBy("entity_id").parquet(paths["staging"])
+    ingest.reject_rows(classified).write.parquet(paths["rejects"])
+    return paths, ingest.control_advance(control, plan, classified, mode, at)
+
+
+def run_ingest(control: DataFrame, responses: DataFrame, mode: str | None, at: dt.datetime,
+               out_dir: str) -> dict[str, str]:
+    """One whole load: :func:`stage_run`, then the advanced control table. Returns the written
+    locations; the next run takes its control table from ``control``."""
+    paths, advanced = stage_run(control, responses, mode, at, out_dir)
+    advanced.write.parquet(paths["control"])
+    return paths
 
 
 STAGING_SCHEMA = ("entity_id bigint, num bigint, year string, month string, day string, title string, "
@@ -177,12 +178,15 @@ def read_staging(spark: SparkSession, staging: str) -> DataFrame:
 
 
 def incremental_ingest(spark: SparkSession, root: str, mode: str | None = DEFAULT_MODE,
-                       at: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
+                       at: dt.datetime | None = None, out_dir: str | None = None,
+                       control: DataFrame | None = None) -> DataFrame:
     """Load every control entity's planned range into per-entity staging; returns the
-    staged rows read back. Rejects and the advanced control table are written beside."""
+    staged rows read back. Rejects and the advanced control table are written beside.
+    ``control`` continues from the control table that an earlier load wrote."""
     t = Tables(spark, root)
     out = out_dir or new_work_path(spark, "ingest")
-    paths = run_ingest(spark, t.entity_control, t.api_responses, mode, at or default_run_time(spark, root), out)
+    paths = run_ingest(control if control is not None else t.entity_control, t.api_responses, mode,
+                       at or default_run_time(spark, root), out)
     return read_staging(spark, paths["staging"])
 
 
@@ -208,10 +212,7 @@ WHERE coalesce(p.ok, 0) = 0"""
 
 def _schedule(runs: DataFrame) -> list[tuple[int, dt.datetime, int]]:
     """The trigger schedule in time order as (run_id, triggered_at, full)."""
-    rows = (runs.select("run_id", "triggered_at", "fullload_param").orderBy("triggered_at", "run_id")
-            .limit(MAX_SCHEDULED_RUNS + 1).collect())
-    if len(rows) > MAX_SCHEDULED_RUNS:
-        raise ValueError("trigger schedule too long to replay")
+    rows = runs.select("run_id", "triggered_at", "fullload_param").orderBy("triggered_at", "run_id").collect()
     return [(r[0], r[1], ingest.resolve_full(r[2])) for r in rows]
 
 

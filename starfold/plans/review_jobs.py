@@ -20,11 +20,11 @@ from starfold.plans.history_sql import HISTORY_CTE
 from starfold.session import new_work_path
 from starfold.sources.tables import REVIEW_COLUMNS, Tables
 
-# Landing order of one review's rows: loaded_at, then the values in table order, NULL lowest.
+# Landing order of one review's rows: loaded_at, then the values, NULL lowest.
 NEWEST_LANDING_FIRST = ", ".join(
-    ["loaded_at DESC"] + [f"{c} DESC NULLS LAST" for c in REVIEW_COLUMNS if c not in ("review_id", "loaded_at")])
+    ["loaded_at DESC"] + [f"{c} DESC NULLS LAST" for c in reviews.TIE_COLUMNS])
 OLDEST_LANDING_FIRST = ", ".join(
-    ["loaded_at"] + [f"{c} NULLS FIRST" for c in REVIEW_COLUMNS if c not in ("review_id", "loaded_at")])
+    ["loaded_at"] + [f"{c} NULLS FIRST" for c in reviews.TIE_COLUMNS])
 
 # Newest distinct landing of every review, with its number of distinct rows.
 LATEST_REVIEWS_CTE = f"""
@@ -37,16 +37,16 @@ latest AS (
 """
 
 
-def latest(spark: SparkSession, root: str) -> DataFrame:
+def latest(spark: SparkSession, root: str, with_comments: bool = False) -> DataFrame:
     """The latest reviews: one row per review id, its newest landing."""
-    return reviews.latest_reviews(Tables(spark, root).comic_reviews)
+    return reviews.latest_reviews(Tables(spark, root).comic_reviews, with_versions=False, with_comments=with_comments)
 
 
 def review_latest_versions(spark: SparkSession, root: str) -> DataFrame:
     """Reduce landed reviews to the newest version of each review and write the result,
     range-clustered by review id, as the deduplicated review table; returns it read back."""
     path = new_work_path(spark, "latest-reviews")
-    clustered_write(latest(spark, root), path, "review_id")
+    clustered_write(reviews.latest_reviews(Tables(spark, root).comic_reviews), path, "review_id")
     return spark.read.parquet(path)
 
 
