@@ -287,3 +287,29 @@ def missing_keys(responses: DataFrame) -> DataFrame:
     j = keys.join(per_key, ["entity_id", "key"], "left")
     return j.where(F.coalesce(F.col("_ok"), F.lit(0)) == 0).select(
         "entity_id", "key", F.coalesce(F.col("fetched"), F.lit(0)).cast("bigint").alias("fetched"), "last_status")
+
+
+def field_profile(responses: DataFrame) -> DataFrame:
+    """One row per entity and top-level field of its JSON object bodies.
+
+    Types are those of JSON, with ``integer`` for numbers written without fraction or exponent.
+    Variants keep such numbers as whole numbers, or as decimals without scale beyond 64 bits.
+    """
+    bodies = responses.where(is_json_object(F.col("body"))).select(
+        "entity_id", F.try_parse_json("body").alias("body"))
+    totals = bodies.groupBy("entity_id").agg(F.count(F.lit(1)).alias("bodies"))
+    fields = bodies.lateralJoin(bodies.sparkSession.tvf.variant_explode(F.col("body").outer()))
+    kind, text = F.schema_of_variant("value"), F.try_variant_get("value", "$", "string")
+    huge = kind.rlike(r"^DECIMAL\(\d+,0\)$") & (F.abs(text.try_cast("decimal(38,0)")) >= F.lit(str(2 ** 63)).cast("decimal(38,0)"))
+    json_type = (F.when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object")
+                 .when(kind == "BOOLEAN", "boolean").when(kind == "STRING", "string")
+                 .when((kind == "BIGINT") | huge, "integer").when(kind != "VOID", "number"))
+    seen = fields.select("entity_id", F.col("key").alias("field"), json_type.alias("type"),
+                         F.when(kind == "STRING", F.char_length(text)).alias("chars"))
+    profile = seen.groupBy("entity_id", "field").agg(
+        F.count(F.lit(1)).alias("present"), F.count_if(F.col("type").isNull()).alias("nulls"),
+        F.array_sort(F.collect_set("type")).alias("types"), F.max("chars").alias("max_length"))
+    missing = F.col("bodies") - F.col("present")
+    return profile.join(totals, "entity_id").select(
+        "entity_id", "field", "present", missing.alias("missing"), "nulls", "types", "max_length",
+        (missing + F.col("nulls") > 0).alias("nullable"))

@@ -156,3 +156,37 @@ def ratings_out_of_range(latest: DataFrame, low: float = 1.0, high: float = 10.0
     rate = F.col("reviewer_rate")
     lo, hi = F.lit(str(low)).cast("decimal(4,2)"), F.lit(str(high)).cast("decimal(4,2)")
     return latest.where((rate < lo) | (rate > hi)).select("review_id", "reviewer_rate")
+
+
+def reward_restatement(reviews: DataFrame) -> DataFrame:
+    """Reviews and reward total of each review month as known at the end of every later month.
+
+    Each landing counts from the month it lands in until the month of the review's next landing,
+    so the landings become additions and withdrawals per pair of months, and the months are
+    running sums over them. Only month pairs, not reviews, go through the running sum.
+    """
+    def month(c):
+        return F.trunc(F.to_date(c), "month")
+
+    rows = reviews.select(*[c for c in REVIEW_COLUMNS if c != "review_comments"])
+    last = F.lit(rows.agg(F.max(month("loaded_at"))).first()[0]).cast("date")
+    by_time = Window.partitionBy("review_id").orderBy(
+        "loaded_at", *[F.col(c).asc_nulls_first() for c in TIE_COLUMNS[:-1]])
+    amount = F.when(F.col("is_reward"), F.col("reward_amount")).cast("decimal(18,2)")
+    landed = rows.repartition("review_id").dropDuplicates().select(
+        month("review_date").alias("review_month"), month("loaded_at").alias("added"),
+        month(F.lead("loaded_at").over(by_time)).alias("withdrawn"), F.coalesce(amount, F.lit(0)).alias("amount"))
+    changes = landed.select("review_month", F.explode(F.array(
+        F.struct(F.col("added").alias("at"), F.lit(1).alias("reviews"), F.col("amount")),
+        F.struct(F.col("withdrawn").alias("at"), F.lit(-1).alias("reviews"), (-F.col("amount")).alias("amount")))).alias("c"))
+    sums = (changes.where(F.col("c.at").isNotNull())
+            .groupBy("review_month", F.greatest("review_month", "c.at").alias("as_of_month"))
+            .agg(F.sum("c.reviews").alias("reviews"), F.sum("c.amount").alias("amount")))
+    months = rows.select(month("review_date").alias("review_month")).distinct().where(
+        F.col("review_month") <= last).select("review_month", F.explode(F.sequence(
+            F.col("review_month"), last, F.expr("INTERVAL 1 MONTH"))).alias("as_of_month"))
+    order = Window.partitionBy("review_month").orderBy("as_of_month")
+    known = months.join(sums, ["review_month", "as_of_month"], "left").select(
+        "review_month", "as_of_month", F.coalesce(F.sum("reviews").over(order), F.lit(0)).cast("bigint").alias("reviews"),
+        F.coalesce(F.sum("amount").over(order), F.lit(0)).cast("decimal(18,2)").alias("reward_total"))
+    return known.withColumn("change", (F.col("reward_total") - F.lag("reward_total").over(order)).cast("decimal(18,2)"))

@@ -9,14 +9,17 @@ from __future__ import annotations
 import bisect
 import datetime as dt
 import uuid
+from collections import Counter
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from starfold.functions.columns import STAGED_COLUMNS
 from starfold.operators import ingest
+from starfold.operators.history import HISTORY_SCHEMA, empty_history, merge_batches
 from starfold.session import new_work_path
 from starfold.sources.tables import Tables
 
@@ -276,15 +279,23 @@ def _fold_watermarks(schedule):
     return fold
 
 
-def ingest_run_replay(spark: SparkSession, root: str, control: DataFrame | None = None,
-                      after: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
-    """Replay every scheduled run in time order against the landed responses: each run's
-    planned range, staged and rejected counts and the watermark it leaves.
+@dataclass
+class Replay:
+    """Every run's planned ranges, the outcome of each planned key, and the control table left."""
+
+    schedule: list[tuple[int, dt.datetime, int]]
+    ranges: DataFrame
+    classified: DataFrame
+    control: DataFrame
+
+
+def replay_runs(spark: SparkSession, root: str, control: DataFrame | None = None,
+                after: dt.datetime | None = None, out_dir: str | None = None) -> Replay:
+    """Carry the control table through every scheduled run in time order.
 
-    Run i uses its own mode parameter and sees the responses fetched before run i+1
-    starts. ``control`` and ``after`` resume a stopped replay from the last written control
-    table: only runs after ``after`` are applied, starting from ``control``. The final
-    control table is written to ``out_dir``.
+    Run i uses its own mode parameter and sees the responses fetched before run i+1 starts.
+    ``control`` and ``after`` resume from the last written control table: only runs after
+    ``after`` are applied. The final control table is returned, not written.
     """
     t = Tables(spark, root)
     runs = t.trigger_runs if after is None else t.trigger_runs.where(
@@ -300,7 +311,6 @@ def ingest_run_replay(spark: SparkSession, root: str, control: DataFrame | None
     marks = responses.where(F.col("status") == 200).groupBy("entity_id", "bucket").agg(F.max("key").alias("key"))
     # Outcome of every (entity, key) after each run that sees new responses for it, then
     # the spells during which that outcome is a transient fetch failure.
-    from pyspark.sql import Window
     by_time = Window.partitionBy("entity_id", "key").orderBy("fetched_at", "response_id")
     state = (F.when(F.max(usable.cast("int")).over(by_time) == 1, "ok").when(F.col("status") == 404, "not_found")
              .when(F.col("status") == 200, "parse_error").otherwise("fetch_error"))
@@ -322,11 +332,11 @@ def ingest_run_replay(spark: SparkSession, root: str, control: DataFrame | None
     folded = kinds.join(known, "entity_id", "left_semi").groupBy("entity_id").applyInPandas(
         _fold_watermarks(schedule),
         "run_id bigint, run_idx bigint, entity_id bigint, lo bigint, hi bigint, watermark bigint")
-    out = out_dir or new_work_path(spark, "ingest-replay")
-    folded.write.mode("overwrite").parquet(f"{out}/ranges")
-    ranges = spark.read.parquet(f"{out}/ranges")
+    ranges_path = f"{out_dir or new_work_path(spark, 'ingest-replay')}/ranges-{uuid.uuid4().hex}"
+    folded.write.parquet(ranges_path)
+    ranges = spark.read.schema(folded.schema).parquet(ranges_path)
 
-    # Staged and rejected counts of every run: planned keys meet the responses visible to
+    # Outcome of every planned key of every run: planned keys meet the responses visible to
     # that run through an equi-join on (entity, key). Bodies are parsed once per response;
     # only the parsed number and a contract flag travel through the per-run choice.
     parsed = ingest.parsed_flags(responses.withColumn("usable", usable))
@@ -337,17 +347,92 @@ def ingest_run_replay(spark: SparkSession, root: str, control: DataFrame | None
         F.max_by(pick, F.struct("usable", "fetched_at", "response_id")).alias("c")).select(
         "run_id", "entity_id", "key", "c.*")
     classified = ingest.classify_flags(chosen, by=("run_id",))
-    counts = classified.groupBy("run_id", "entity_id").agg(
+    last = ranges.where(F.col("run_idx") == len(schedule)).select("entity_id", F.col("watermark").alias("_w"))
+    advanced = start if not schedule else start.join(last, "entity_id", "left").select(
+        "entity_id", "entity_name", F.coalesce("_w", "watermark").alias("watermark"),
+        F.lit(schedule[-1][1].replace(microsecond=0)).cast("timestamp_ntz").alias("last_attempt_at"),
+        "endpoint", F.lit(schedule[-1][2]).cast("int").alias("full_load"))
+    return Replay(schedule, ranges, classified, advanced)
+
+
+def ingest_run_replay(spark: SparkSession, root: str, control: DataFrame | None = None,
+                      after: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
+    """Replay every scheduled run in time order against the landed responses: each run's
+    planned range, staged and rejected counts and the watermark it leaves.
+
+    ``control`` and ``after`` resume a stopped replay from the control table that it wrote to
+    ``<out_dir>/control``. Resuming takes another ``out_dir``.
+    """
+    out = out_dir or new_work_path(spark, "ingest-replay")
+    replay = replay_runs(spark, root, control, after, out)
+    counts = replay.classified.groupBy("run_id", "entity_id").agg(
         F.count_if(F.col("reason").isNull()).alias("staged"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-    result = ranges.join(counts, ["run_id", "entity_id"], "left").select(
+    replay.control.write.parquet(f"{out}/control")
+    return replay.ranges.join(counts, ["run_id", "entity_id"], "left").select(
         "run_id", "entity_id", "lo", "hi", F.coalesce("staged", F.lit(0)).cast("bigint").alias("staged"),
         F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"), "watermark")
-    final_idx = len(schedule)
-    last = ranges.where(F.col("run_idx") == final_idx).select("entity_id", F.col("watermark").alias("_w"))
-    start.join(last, "entity_id", "left").select(
-        "entity_id", "entity_name", F.coalesce("_w", "watermark").alias("watermark"),
-        F.lit(schedule[-1][1].replace(microsecond=0) if schedule else None).cast("timestamp_ntz").alias("last_attempt_at"),
-        "endpoint", F.lit(schedule[-1][2] if schedule else 0).cast("int").alias("full_load"),
-    ).write.mode("overwrite").parquet(f"{out}/control")
-    return result
+
+
+def _parsed_by_response(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.payload_parse(Tables(spark, root).api_responses).select("response_id", *STAGED_COLUMNS[1:])
+
+
+def staging_upsert_by_key(spark: SparkSession, root: str, staging: DataFrame | None = None,
+                          control: DataFrame | None = None, after: dt.datetime | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """One cumulative staging table: every comic number of every entity as the last scheduled
+    run that staged it left it.
+
+    The runs' winners are found on response ids alone, and only those bodies are parsed. A stopped
+    upsert resumes from the ``staging`` and ``control`` tables written under ``out_dir`` by the run
+    at ``after``; control is written last, both to new places.
+    """
+    out = out_dir or new_work_path(spark, "staging-upsert")
+    replay = replay_runs(spark, root, control, after, out)
+    run_order = spark.createDataFrame([(r[0], i) for i, r in enumerate(replay.schedule)], "run_id long, run_order int")
+    winners = (replay.classified.where(F.col("reason").isNull()).join(run_order, "run_id")
+               .groupBy("entity_id", "num").agg(F.max_by(F.struct("response_id", "run_id"), "run_order").alias("w"))
+               .select("entity_id", "num", "w.response_id", "w.run_id"))
+    rows = winners.join(_parsed_by_response(spark, root), "response_id").select(
+        "entity_id", *STAGED_COLUMNS, "run_id")
+    if staging is not None:
+        rows = rows.unionByName(staging.join(winners, ["entity_id", "num"], "left_anti"))
+    rows.write.parquet(f"{out}/staging")
+    replay.control.write.parquet(f"{out}/control")
+    return spark.read.schema(rows.schema).parquet(f"{out}/staging")
+
+
+def ingested_comic_history(spark: SparkSession, root: str, entity: int = 1, history: DataFrame | None = None,
+                           control: DataFrame | None = None, after: dt.datetime | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """History of one entity's comics built from what the scheduled runs themselves stage, each
+    run being a batch loaded at its time.
+
+    A comic that a run stages from the same response as the run before cannot change its
+    history and is left out before bodies are parsed; runs that share a second form one batch and
+    keep all their rows. Resumes from the ``history`` and ``control`` tables written under
+    ``out_dir``; rejects are written beside them and control last.
+    """
+    out = out_dir or new_work_path(spark, "ingested-history")
+    replay = replay_runs(spark, root, control, after, out)
+    seconds = Counter(at.replace(microsecond=0) for _, at, _ in replay.schedule)
+    runs = spark.createDataFrame([(run_id, at, i, seconds[at.replace(microsecond=0)] > 1)
+                                  for i, (run_id, at, _) in enumerate(replay.schedule)],
+                                 "run_id long, loaded_at timestamp_ntz, run_order int, shared boolean")
+    by_run = Window.partitionBy("num").orderBy("run_order")
+    staged = (replay.classified.where(F.col("reason").isNull() & (F.col("entity_id") == entity)).join(runs, "run_id")
+              .withColumn("before", F.lag("response_id").over(by_run))
+              .where(F.col("shared") | ~F.col("response_id").eqNullSafe(F.col("before"))))
+    batches = staged.select("num", "response_id", "loaded_at").join(_parsed_by_response(spark, root), "response_id")
+    merged, rejects = merge_batches(history if history is not None else empty_history(spark), batches)
+    merged.write.parquet(f"{out}/history")
+    rejects.write.parquet(f"{out}/rejects")
+    replay.control.write.parquet(f"{out}/control")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{out}/history")
+
+
+def source_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields each source entity serves in its JSON bodies: how often they are present, missing and
+    null, their types and the longest text, from which staging columns can be declared."""
+    return ingest.field_profile(Tables(spark, root).api_responses)

@@ -287,3 +287,24 @@ p AS (SELECT reviewer_id, CASE WHEN nationality IS NULL OR trim(nationality) = '
 SELECT coalesce(p.nat, 'unknown') AS nationality, count(DISTINCT l.reviewer_id) AS reviewers, count(*) AS reviews,
        CAST(sum(l.reviewer_rate) AS DOUBLE) / count(l.reviewer_rate) AS avg_rating
 FROM latest l LEFT JOIN p ON l.reviewer_id = p.reviewer_id GROUP BY 1"""
+
+
+def reward_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How each review month's reward total changed after it was first reported."""
+    return reviews.reward_restatement(Tables(spark, root).comic_reviews)
+
+
+REWARD_RESTATEMENT_SQL = f"""WITH months AS (SELECT DISTINCT date_trunc('month', review_date) AS m FROM comic_reviews),
+grid AS (SELECT m, unnest(range(m, (SELECT date_trunc('month', max(loaded_at)) + INTERVAL 1 MONTH FROM comic_reviews),
+                                INTERVAL 1 MONTH)) AS a FROM months),
+landed AS (SELECT DISTINCT * FROM comic_reviews),
+spans AS (SELECT *, lead(loaded_at) OVER (PARTITION BY review_id ORDER BY {OLDEST_LANDING_FIRST}) AS replaced FROM landed),
+known AS (
+  SELECT g.m, g.a, count(s.review_id) AS reviews,
+         coalesce(sum(s.reward_amount) FILTER (WHERE s.is_reward), 0) AS total
+  FROM grid g LEFT JOIN spans s ON date_trunc('month', s.review_date) = g.m AND s.loaded_at < g.a + INTERVAL 1 MONTH
+    AND (s.replaced IS NULL OR s.replaced >= g.a + INTERVAL 1 MONTH)
+  GROUP BY g.m, g.a)
+SELECT CAST(m AS DATE) AS review_month, CAST(a AS DATE) AS as_of_month, reviews, CAST(total AS DECIMAL(18,2)) AS reward_total,
+       CAST(total - lag(total) OVER (PARTITION BY m ORDER BY a) AS DECIMAL(18,2)) AS change
+FROM known"""
