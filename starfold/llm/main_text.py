@@ -17,11 +17,12 @@ from starfold.llm.markup import HEADINGS, Block, Element, text_blocks
 # Elements, and words in class, id or role, that mark what surrounds an article.
 BOILERPLATE_ELEMENTS = frozenset("nav footer aside form button menu dialog header".split())
 BOILERPLATE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disqus feedback footer form gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice notices notification pager pagination popup promo promotion recommended related replies reply "
-    "respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget "
-    "widgets".split())
+    "ad ads alert aside banner discussion feedback form gdpr header login menu modal nav notice notices pager privacy "
+    "replies reply respond responses search share sharing signup social toolbar warning widget widgets".split())
+# These also count within longer words, such as commentlist or leftsidebar.
+BOILERPLATE_STEMS = re.compile(
+    "advert|announce|breadcrumb|comment|consent|cookie|copyright|disclaimer|disqus|footer|masthead|navbar|navigation|"
+    "newsletter|notification|pagination|paywall|popup|promo|recommended|related|sidebar|sponsor|subscri")
 CONTENT_ELEMENTS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 WORD = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]+")
@@ -42,7 +43,7 @@ START = np.array([-1.5, 0.6, -4.0, 1.0, 0.5])
 def mark_of(name: str, hints: str) -> str:
     """What an element says about its content by its name and its class, id and role."""
     words = {w.lower() for w in WORD.findall(hints)}
-    against = words & BOILERPLATE_WORDS
+    against = words & BOILERPLATE_WORDS | set(BOILERPLATE_STEMS.findall(hints.lower()))
     if name == "header" and not against or against == {"header"} and words & CONTENT_WORDS:
         return "header"
     if against and name != "body" or name in BOILERPLATE_ELEMENTS:

@@ -21,6 +21,11 @@ PAGES = [
      LONG + " Tail."),
     ("<table><tr><td><a href=a>Start</a><td><a href=b>News</a></table><div><p>" + LONG + "</p><p>Yes.</p><p>" + LONG
      + "</p></div><div><a href=c>Imprint</a></div>", f"{LONG} Yes. {LONG}"),
+    ("<body class='single with-sidebar'><div id=content><h1>Name</h1><div class=entry><p>First.</p><ul><li>a</li><li>b</li></ul>"
+     "<blockquote>Quote</blockquote></div><ol class=commentlist><li><p>" + LONG + "</p></li></ol></div><div class=leftSidebar>"
+     + LONG + "</div></body>", "Name First. a b Quote"),
+    ("<article><h2>A</h2><p>B</p><div class='ad-slot'><p>" + LONG + "</p></div><p>C</p><div class=newsletter-signup>" + LONG
+     + "</div><section class=comments><article class=comment><p>" + LONG + "</p></article></section></article>", "A B C"),
     (None, ""), ("", ""), ("<p", ""), ("<nav>Menu</nav>", ""),
 ]
 
