@@ -133,34 +133,42 @@ def count_trees(ranks: Broadcast, text: Column) -> Column:
 
 
 def recount_edited(docs: DataFrame, ranks: Broadcast, id_col: str = "doc_id", text_col: str = "text",
-                   tree_col: str = "tree", edits_col: str = "edits") -> DataFrame:
+                   tree_col: str | None = "tree", edits_col: str = "edits", with_texts: bool = True) -> DataFrame:
     """Apply each document's edits and return its new token count.
 
-    ``tree_col`` comes from ``count_trees`` or from an earlier result. ``edits_col`` is an array
+    ``tree_col`` comes from ``count_trees`` or from an earlier result; where it is null, or no column is
+    named, the tree is built first. ``edits_col`` is an array
     of structs (start, stop, insert), applied in order, each to the text the one before left;
     places outside the text are moved to its ends. A null array, edit or start changes nothing; a
     null stop or insert removes or inserts nothing.
 
     Returns per row: id, ``tokens_before``, ``tokens_after``, ``chars_encoded`` (how much text was
-    encoded again), the new ``text`` and the new ``tree``. A null text counts as empty.
+    encoded again) and, unless ``with_texts`` is false, the new ``text`` and ``tree``. A null text counts
+    as empty.
     """
+    columns = ["id", "tokens_before", "tokens_after", "chars_encoded", *(["text", "tree"] if with_texts else [])]
+
     def recount(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = PreTokenCounter(encoding_of(ranks.value))
         for batch in in_slices(batches):
             rows = []
             for doc, text, leaves, edits in zip(batch["id"], batch["text"], batch["tree"], batch["edits"]):
-                tree, text, encoded = CountTree(np.frombuffer(leaves, "<u4").reshape(2, -1)), text or "", 0
+                text, encoded = text or "", 0
+                tree = CountTree(counter.leaves(text) if leaves is None else np.frombuffer(leaves, "<u4").reshape(2, -1))
                 before = tree.tokens
                 for edit in edits if edits is not None else ():
                     text, chars = apply_edit(tree, counter, text, edit["start"], edit["stop"], edit["insert"])
                     encoded += chars
-                rows.append((doc, before, tree.tokens, encoded, text, tree.leaves().tobytes()))
-            yield pd.DataFrame(rows, columns=["id", "tokens_before", "tokens_after", "chars_encoded", "text", "tree"])
+                changed = (text, tree.leaves().tobytes()) if with_texts else ()
+                rows.append((doc, before, tree.tokens, encoded, *changed))
+            yield pd.DataFrame(rows, columns=columns)
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(tree_col).alias("tree"),
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       (F.col(tree_col) if tree_col else F.lit(None).cast("binary")).alias("tree"),
                        F.transform(F.filter(edits_col, lambda e: e.start.isNotNull()), lambda e: F.struct(
                            e.start.alias("start"), F.coalesce(e.stop, e.start).alias("stop"),
                            F.coalesce(e.insert, F.lit("")).alias("insert"))).alias("edits"))
     return rows.mapInPandas(recount, f"id {rows.schema['id'].dataType.simpleString()}, tokens_before long, "
-                                     "tokens_after long, chars_encoded long, text string, tree binary"
+                                     "tokens_after long, chars_encoded long"
+                                     + (", text string, tree binary" if with_texts else "")
                             ).withColumnRenamed("id", id_col)

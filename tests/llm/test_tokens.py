@@ -104,6 +104,8 @@ def test_recount_of_odd_rows(spark, odd_documents, encoding):
     docs = odd_documents.selectExpr(
         "*", "IF(doc_id = 1, NULL, array(named_struct('start', 3, 'stop', 5, 'insert', 'xyz'), NULL)) AS edits")
     rows = recount_edited(docs.withColumn("tree", count_trees(ranks, docs.text)), ranks).collect()
+    counts = recount_edited(docs, ranks, tree_col=None, with_texts=False).collect()
+    assert sorted(map(tuple, counts)) == sorted(tuple(r)[:4] for r in rows)
     texts = {r.doc_id: r.text or "" for r in odd_documents.collect()}
     assert len(rows) == odd_documents.count()
     for r in rows:
