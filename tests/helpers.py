@@ -13,6 +13,8 @@ def norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if isinstance(v, bytearray):
+        return bytes(v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
