@@ -64,10 +64,9 @@ def structure_of(element: Element | None) -> str:
         mark = mark_of(element.name, element.hints)
         if mark in ("boilerplate", "content"):
             return mark
+        if mark == "content words":
+            content_words, header = True, False
         header |= mark == "header"
-        content_words |= mark == "content words"
-        if header and content_words:
-            return mark
         element = element.parent
     return "boilerplate" if header else "content words" if content_words else "none"
 

@@ -26,6 +26,8 @@ PAGES = [
      + LONG + "</div></body>", "Name First. a b Quote"),
     ("<article><h2>A</h2><p>B</p><div class='ad-slot'><p>" + LONG + "</p></div><p>C</p><div class=newsletter-signup>" + LONG
      + "</div><section class=comments><article class=comment><p>" + LONG + "</p></article></section></article>", "A B C"),
+    ("<header><div class=content><p>" + LONG + "</p></div></header><div class=post><header><h1>Title</h1></header><p>Text.</p>"
+     "</div>", "Title Text."),
     (None, ""), ("", ""), ("<p", ""), ("<nav>Menu</nav>", ""),
 ]
 
