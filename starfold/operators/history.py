@@ -28,7 +28,6 @@ from starfold.functions.columns import (
     OPEN_END,
     STAGED_COLUMNS,
     TRACKED_COLUMNS,
-    date_from_parts,
     date_key_from_parts,
     row_checksum,
     second_floor,
