@@ -11,8 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-from starfold.operators import reports, reviews
+from starfold.operators import ratings, reports, reviews
 from starfold.operators.facts import clustered_write
 from starfold.operators.history import current
 from starfold.plans.history_jobs import comic_history
@@ -308,3 +307,8 @@ known AS (
 SELECT CAST(m AS DATE) AS review_month, CAST(a AS DATE) AS as_of_month, reviews, CAST(total AS DECIMAL(18,2)) AS reward_total,
        CAST(total - lag(total) OVER (PARTITION BY m ORDER BY a) AS DECIMAL(18,2)) AS change
 FROM known"""
+
+
+def reviewer_adjusted_ratings(spark: SparkSession, root: str, penalty: float = 10.0) -> DataFrame:
+    """Each comic's mean rating, plain and freed from how harsh or lenient its reviewers are."""
+    return ratings.adjusted_ratings(latest(spark, root), new_work_path(spark, "adjusted-ratings"), penalty)
