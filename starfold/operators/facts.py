@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions.columns import date_from_parts, date_key
 from starfold.operators.history import as_of
+from starfold.sources.folders import is_finished, names_in, next_folder
 
 FACT_COLUMNS = [
     "snapshot_key", "review_id", "comic_id", "reviewer_id", "review_date_key", "author_id",
@@ -70,19 +71,33 @@ def snapshot_facts(latest: DataFrame, history: DataFrame, day: dt.date) -> DataF
 def snapshot_replace(spark, facts: DataFrame, table_path: str, day: dt.date) -> None:
     """Replace exactly one day of the fact table (``snapshot_key = day``).
 
-    The rows go to that day's own partition folder with overwrite mode, the static form of
-    a partition overwrite: other days are never touched, and an empty result still clears
-    the day (an empty file carrying the schema replaces the old rows).
+    The rows go to the day's partition of a new load, which readers take in place of earlier
+    ones once it is complete: other days are never touched, a failed load leaves the old rows in
+    force, and an empty result still clears the day.
     """
     key = snapshot_key_of(day)
     (facts.where(F.col("snapshot_key") == key).drop("snapshot_key")
-     .write.mode("overwrite").parquet(f"{table_path}/snapshot_key={key}"))
+     .write.parquet(f"{new_load(spark, table_path)}/snapshot_key={key}"))
+
+
+def new_load(spark, table_path: str) -> str:
+    """Folder for the next load of a fact table; each holds one partition per day it replaces."""
+    return next_folder(spark, table_path, "load=")
 
 
 def read_fact_table(spark, table_path: str) -> DataFrame:
-    """Read the partitioned fact table back; ``snapshot_key`` comes from the folder names,
-    so a filter on it prunes partitions."""
-    return spark.read.schema(FACT_SCHEMA).option("basePath", table_path).parquet(table_path).select(*FACT_COLUMNS)
+    """Read the fact table back, each day from the newest complete load that holds it.
+    ``snapshot_key`` comes from the folder names, so a filter on it prunes partitions."""
+    days = {}
+    for load in names_in(spark, table_path, "load="):
+        whole = is_finished(spark, f"{table_path}/{load}")
+        for day in names_in(spark, f"{table_path}/{load}", "snapshot_key="):
+            if whole or is_finished(spark, f"{table_path}/{load}/{day}"):
+                days[day] = f"{table_path}/{load}/{day}"
+    if not days:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return (spark.read.schema(FACT_SCHEMA).option("basePath", table_path).parquet(*days.values())
+            .select(*FACT_COLUMNS))
 
 
 def backfill_facts(latest: DataFrame, history: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -132,11 +147,9 @@ def backfill_facts(latest: DataFrame, history: DataFrame, days: list[dt.date]) -
     )
 
 
-def write_days(facts: DataFrame, table_path: str) -> None:
-    """Write facts of several days, replacing exactly the days present in ``facts``
-    (dynamic partition overwrite); other days stay as they are."""
-    (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_key").parquet(table_path))
+def write_days(spark, facts: DataFrame, table_path: str) -> None:
+    """Write facts of several days as one load, replacing exactly the days present in ``facts``."""
+    facts.write.partitionBy("snapshot_key").parquet(new_load(spark, table_path))
 
 
 def clustered_write(df: DataFrame, path: str, key: str, partitions: int | None = None,
@@ -146,7 +159,7 @@ def clustered_write(df: DataFrame, path: str, key: str, partitions: int | None =
     min/max statistics let the reader skip the others). Without ``partitions``, adaptive
     execution sizes the files."""
     ranged = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
-    out = ranged.sortWithinPartitions(key).write.mode("overwrite")
+    out = ranged.sortWithinPartitions(key).write
     if max_records_per_file:
         out = out.option("maxRecordsPerFile", max_records_per_file)
     out.parquet(path)

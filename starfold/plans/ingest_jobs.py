@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType
 from starfold.functions.columns import STAGED_COLUMNS
 from starfold.operators import ingest
 from starfold.operators.history import HISTORY_SCHEMA, empty_history, merge_batches
+from starfold.operators.run_counts import count_by_run
 from starfold.session import new_work_path
 from starfold.sources.tables import Tables
 
@@ -273,18 +274,20 @@ def _fold_watermarks(schedule):
                     e = active[j] if j < len(active) and active[j] <= hi else None
                     cand = e - 1 if e is not None else hi
                     w = cand if w is None else max(w, cand)
-            out.append((run_id, i, entity, lo, hi, w))
-        return pd.DataFrame(out, columns=["run_id", "run_idx", "entity_id", "lo", "hi", "watermark"])
+            out.append((run_id, i, entity, full, lo, hi, w))
+        return pd.DataFrame(out, columns=["run_id", "run_idx", "entity_id", "full", "lo", "hi", "watermark"])
 
     return fold
 
 
 @dataclass
 class Replay:
-    """Every run's planned ranges, the outcome of each planned key, and the control table left."""
+    """Every run's planned ranges, the parsed responses, the outcome of each planned key of each
+    run, and the control table left."""
 
     schedule: list[tuple[int, dt.datetime, int]]
     ranges: DataFrame
+    responses: DataFrame
     classified: DataFrame
     control: DataFrame
 
@@ -331,7 +334,7 @@ def replay_runs(spark: SparkSession, root: str, control: DataFrame | None = None
     known = start.select("entity_id")
     folded = kinds.join(known, "entity_id", "left_semi").groupBy("entity_id").applyInPandas(
         _fold_watermarks(schedule),
-        "run_id bigint, run_idx bigint, entity_id bigint, lo bigint, hi bigint, watermark bigint")
+        "run_id bigint, run_idx bigint, entity_id bigint, full int, lo bigint, hi bigint, watermark bigint")
     ranges_path = f"{out_dir or new_work_path(spark, 'ingest-replay')}/ranges-{uuid.uuid4().hex}"
     folded.write.parquet(ranges_path)
     ranges = spark.read.schema(folded.schema).parquet(ranges_path)
@@ -352,7 +355,7 @@ def replay_runs(spark: SparkSession, root: str, control: DataFrame | None = None
         "entity_id", "entity_name", F.coalesce("_w", "watermark").alias("watermark"),
         F.lit(schedule[-1][1].replace(microsecond=0)).cast("timestamp_ntz").alias("last_attempt_at"),
         "endpoint", F.lit(schedule[-1][2]).cast("int").alias("full_load"))
-    return Replay(schedule, ranges, classified, advanced)
+    return Replay(schedule, ranges, parsed, classified, advanced)
 
 
 def ingest_run_replay(spark: SparkSession, root: str, control: DataFrame | None = None,
@@ -365,13 +368,9 @@ def ingest_run_replay(spark: SparkSession, root: str, control: DataFrame | None
     """
     out = out_dir or new_work_path(spark, "ingest-replay")
     replay = replay_runs(spark, root, control, after, out)
-    counts = replay.classified.groupBy("run_id", "entity_id").agg(
-        F.count_if(F.col("reason").isNull()).alias("staged"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"))
     replay.control.write.parquet(f"{out}/control")
-    return replay.ranges.join(counts, ["run_id", "entity_id"], "left").select(
-        "run_id", "entity_id", "lo", "hi", F.coalesce("staged", F.lit(0)).cast("bigint").alias("staged"),
-        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"), "watermark")
+    return count_by_run(replay.ranges, replay.responses).select(
+        "run_id", "entity_id", "lo", "hi", "staged", "rejected", "watermark")
 
 
 def _parsed_by_response(spark: SparkSession, root: str) -> DataFrame:

@@ -9,15 +9,17 @@ from pyspark.sql import SparkSession
 
 # Settings the operators are tuned for: UTC wall-clock times, ANSI arithmetic and
 # adaptive execution (runtime broadcast conversion, partition coalescing and
-# skew-join splitting, which the hot comic and the bot reviewer rely on).
+# skew-join splitting, which the hot comic and the bot reviewer rely on). Streams keep a row per
+# review, so their state goes to RocksDB, on disk, instead of executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

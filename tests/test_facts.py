@@ -36,7 +36,7 @@ def test_clustered_write_layout(spark, sf001, scratch):
     import glob
 
     ranges = []
-    for path in glob.glob(f"{table}/snapshot_key=20230102/*.parquet"):
+    for path in glob.glob(f"{table}/load=*/snapshot_key=20230102/*.parquet"):
         f = pq.ParquetFile(path)
         if f.metadata.num_rows == 0:
             continue
@@ -51,3 +51,12 @@ def test_clustered_write_layout(spark, sf001, scratch):
 def test_incremental_append_bounded_batches(spark, sf001, scratch):
     got = fact_jobs.review_incremental_append(spark, sf001)
     assert got.count() == spark.read.parquet(f"{sf001}/comic_reviews.parquet").count()
+
+
+def test_unfinished_load_leaves_the_day_in_force(spark, sf0001, scratch):
+    table, day = f"{scratch}/facts", dt.date(2020, 1, 1)
+    before = fact_jobs.review_snapshot_load(spark, sf0001, day, table).count()
+    broken = f"{table}/load=99999999-broken/snapshot_key=20200101"
+    facts.read_fact_table(spark, table).drop("snapshot_key").limit(1).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(broken)
+    assert facts.read_fact_table(spark, table).count() == before > 1

@@ -3,8 +3,12 @@
 import json
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
+from starfold.operators.run_counts import count_by_run
 from starfold.plans import ingest_jobs
+from tests.helpers import rows_of
 
 TEXT = ["year", "month", "day", "title", "safe_title", "img", "alt", "link", "news", "transcript", "extra_parts"]
 LIMITS = {"year": 5, "month": 5, "day": 5, "title": 500, "safe_title": 500, "img": 500, "alt": 500, "link": 1000,
@@ -89,7 +93,31 @@ def simulate(root):
     return out
 
 
-def test_replay_matches_sequential_simulation(spark, sf0001):
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_replay_matches_sequential_simulation(spark, data_root, tables):
+    root = f"{data_root}/{tables}"
     got = {(r["run_id"], r["entity_id"]): (r["lo"], r["hi"], r["staged"], r["rejected"], r["watermark"])
-           for r in ingest_jobs.ingest_run_replay(spark, sf0001).collect()}
-    assert got == simulate(sf0001)
+           for r in ingest_jobs.ingest_run_replay(spark, root).collect()}
+    assert got == simulate(root)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
+def test_counts_equal_the_outcomes_of_every_planned_key(spark, data_root, tables):
+    replay = ingest_jobs.replay_runs(spark, f"{data_root}/{tables}")
+    got = count_by_run(replay.ranges, replay.responses).where("staged + rejected <> 0")
+    want = replay.classified.groupBy("run_id", "entity_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("staged"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    assert rows_of(got.select("run_id", "entity_id", "staged", "rejected")) == rows_of(want)
+
+
+def test_number_offered_by_two_keys_is_staged_by_neither(spark):
+    """Key 1 starts to offer number 2 at run 2 and stops at run 4; delta runs from run 3 start at key 2."""
+    ranges = spark.createDataFrame(
+        [(1, 7, 1, 1, 2), (2, 7, 1, 1, 2), (3, 7, 0, 2, 2), (4, 7, 1, 1, 2), (5, 7, 0, None, None)],
+        "run_idx long, entity_id long, full int, lo long, hi long")
+    responses = spark.createDataFrame(
+        [(7, 1, 10, 1, True, 1, True), (7, 2, 11, 1, True, 2, True), (7, 1, 12, 2, True, 2, True), (7, 1, 13, 4, True, 1, True)],
+        "entity_id long, key long, response_id long, bucket long, usable boolean, num long, clean boolean")
+    got = count_by_run(ranges, responses.withColumn("fetched_at", F.col("bucket")))
+    assert [tuple(r) for r in got.orderBy("run_idx").select("staged", "rejected").collect()] == [
+        (2, 0), (0, 2), (1, 0), (2, 0), (0, 0)]
