@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType
 from starfold.functions.columns import STAGED_COLUMNS
 from starfold.operators import ingest
 from starfold.operators.history import HISTORY_SCHEMA, empty_history, merge_batches
-from starfold.operators.run_counts import count_by_run
+from starfold.operators.run_counts import count_by_run, last_staged
 from starfold.session import new_work_path
 from starfold.sources.tables import Tables
 
@@ -389,10 +389,7 @@ def staging_upsert_by_key(spark: SparkSession, root: str, staging: DataFrame | N
     """
     out = out_dir or new_work_path(spark, "staging-upsert")
     replay = replay_runs(spark, root, control, after, out)
-    run_order = spark.createDataFrame([(r[0], i) for i, r in enumerate(replay.schedule)], "run_id long, run_order int")
-    winners = (replay.classified.where(F.col("reason").isNull()).join(run_order, "run_id")
-               .groupBy("entity_id", "num").agg(F.max_by(F.struct("response_id", "run_id"), "run_order").alias("w"))
-               .select("entity_id", "num", "w.response_id", "w.run_id"))
+    winners = last_staged(replay.ranges, replay.responses)
     rows = winners.join(_parsed_by_response(spark, root), "response_id").select(
         "entity_id", *STAGED_COLUMNS, "run_id")
     if staging is not None:

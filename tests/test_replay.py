@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from starfold.operators.run_counts import count_by_run
+from starfold.operators.run_counts import count_by_run, last_staged
 from starfold.plans import ingest_jobs
 from tests.helpers import rows_of
 
@@ -109,6 +109,10 @@ def test_counts_equal_the_outcomes_of_every_planned_key(spark, data_root, tables
         F.count_if(F.col("reason").isNull()).alias("staged"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
     assert rows_of(got.select("run_id", "entity_id", "staged", "rejected")) == rows_of(want)
 
+    newest = replay.classified.where(F.col("reason").isNull()).join(replay.ranges, ["run_id", "entity_id"]).groupBy(
+        "entity_id", "num").agg(F.max_by(F.struct("response_id", "run_id"), "run_idx").alias("w"))
+    assert rows_of(last_staged(replay.ranges, replay.responses)) == rows_of(newest.select("entity_id", "num", "w.*"))
+
 
 def test_number_offered_by_two_keys_is_staged_by_neither(spark):
     """Key 1 starts to offer number 2 at run 2 and stops at run 4; delta runs from run 3 start at key 2."""
