@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,8 +23,11 @@ BOILERPLATE_WORDS = frozenset(
 BOILERPLATE_STEMS = re.compile(
     "advert|announce|breadcrumb|comment|consent|cookie|copyright|disclaimer|disqus|footer|masthead|navbar|navigation|"
     "newsletter|notification|pagination|paywall|popup|promo|recommended|related|sidebar|sponsor|subscri")
+NEVER_WRAPPERS = BOILERPLATE_ELEMENTS - {"form"}
 CONTENT_ELEMENTS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
+# Texts of their own, which may well be longer than a short article.
+OWN_TEXTS = re.compile("comment|disqus|discussion|repl(?:y|ies)|respon|related|recommended|cookie|consent|gdpr|privacy")
 WORD = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]+")
 
 # Costs in thousandths of log odds. What the elements say outweighs what the text looks like
@@ -44,31 +47,77 @@ def mark_of(name: str, hints: str) -> str:
     """What an element says about its content by its name and its class, id and role."""
     words = {w.lower() for w in WORD.findall(hints)}
     against = words & BOILERPLATE_WORDS | set(BOILERPLATE_STEMS.findall(hints.lower()))
-    if name == "header" and not against or against == {"header"} and words & CONTENT_WORDS:
+    if name == "header" and not against or name not in CONTENT_ELEMENTS and against == {"header"} and words & CONTENT_WORDS:
         return "header"
-    if against and name != "body" or name in BOILERPLATE_ELEMENTS:
-        return "boilerplate"
+    if name == "article" and against:
+        return "outer article"
     if name in CONTENT_ELEMENTS:
         return "content"
+    if against and name != "body" or name in BOILERPLATE_ELEMENTS:
+        return "boilerplate"
     return "content words" if words & CONTENT_WORDS else "none"
 
 
-def structure_of(element: Element | None) -> str:
+def structure_of(element: Element | None, wrappers: Collection[Element] = ()) -> str:
     """The mark that holds for a block: that of the innermost marked element.
 
     Class words for content don't free a block from boilerplate further out, and a header is part
-    of the article that holds it, else boilerplate.
+    of the article that holds it, else boilerplate. An article whose own words speak of
+    boilerplate, such as has-sidebar or comment, is boilerplate only within another article or
+    other boilerplate. ``wrappers`` say nothing of what they hold.
     """
-    header = content_words = False
+    header = content_words = outer = False
     while element:
-        mark = mark_of(element.name, element.hints)
+        mark = "none" if element in wrappers else mark_of(element.name, element.hints)
+        if outer and (mark == "boilerplate" or element.name == "article"):
+            return "boilerplate"
         if mark in ("boilerplate", "content"):
             return mark
+        outer |= mark == "outer article"
         if mark == "content words":
             content_words, header = True, False
         header |= mark == "header"
         element = element.parent
-    return "boilerplate" if header else "content words" if content_words else "none"
+    return "content" if outer else "boilerplate" if header else "content words" if content_words else "none"
+
+
+def structures(blocks: list[Block], looks: np.ndarray) -> list[str]:
+    """The mark that holds for each block, with page wrappers taken out.
+
+    A form, or an element with words such as content-sidebar-wrap, that holds most of a page's
+    text is a wrapper if no marked content and little else that looks like content lies outside.
+    Comments and notices can hold most of the text too; next to any other content they stay
+    boilerplate.
+    """
+    held: dict[Element, int] = {}
+    for block in blocks:
+        element = block.element
+        while element:
+            if element.name not in NEVER_WRAPPERS and mark_of(element.name, element.hints) == "boilerplate":
+                held[element] = held.get(element, 0) + len(block.text)
+            element = element.parent
+    marks, wrappers = [structure_of(b.element) for b in blocks], set()
+    half = sum(len(b.text) for b in blocks) / 2
+    for wrapper in sorted((e for e, chars in held.items() if chars > half), key=lambda e: e.depth):
+        outside = [(mark, len(b.text)) for b, mark, look in zip(blocks, marks, looks)
+                   if STRUCTURE[mark] + look > 0 and not _holds(wrapper, b.element)]
+        room = 0 if OWN_TEXTS.search(wrapper.hints.lower()) else held[wrapper] / 4
+        if all(mark == "none" for mark, _ in outside) and sum(chars for _, chars in outside) <= room:
+            wrappers.add(wrapper)
+            marks = [structure_of(b.element, wrappers) for b in blocks]
+    return marks
+
+
+def _holds(outer: Element, element: Element | None) -> bool:
+    while element and element.depth > outer.depth:
+        element = element.parent
+    return element is outer
+
+
+def text_looks(blocks: list[Block], weights: np.ndarray) -> np.ndarray:
+    """How much each text looks like content, in the unit of STRUCTURE."""
+    features = np.array([text_features(b) for b in blocks])
+    return np.clip(features @ weights, -LOOKS_LIMIT, LOOKS_LIMIT) * 1000
 
 
 def text_features(block: Block) -> tuple[float, ...]:
@@ -96,8 +145,8 @@ def fit_text_classifier(pages: DataFrame, sample_pages: int = 2000, id_col: str
         for frame in frames:
             total = {}
             for page in frame["html"]:
-                for block in text_blocks(page):
-                    mark = structure_of(block.element)
+                blocks = text_blocks(page)
+                for block, mark in zip(blocks, structures(blocks, text_looks(blocks, START)) if blocks else []):
                     if mark in ("content", "boilerplate"):
                         row = tuple(round(x, 1) for x in text_features(block)) + (float(mark == "content"),)
                         total[row] = total.get(row, 0) + 1
@@ -159,8 +208,8 @@ def main_text(page: str | None, weights: np.ndarray = START) -> str:
     blocks = text_blocks(page)
     if not blocks:
         return ""
-    looks = np.clip(np.array([text_features(b) for b in blocks]) @ weights, -LOOKS_LIMIT, LOOKS_LIMIT) * 1000
-    leaning = [STRUCTURE[structure_of(b.element)] + int(look) for b, look in zip(blocks, looks)]
+    looks = text_looks(blocks, weights)
+    leaning = [STRUCTURE[mark] + int(look) for mark, look in zip(structures(blocks, looks), looks)]
     edges, last_child = [], {}
     for i, block in enumerate(blocks):
         if i:

@@ -28,6 +28,14 @@ PAGES = [
      + "</div><section class=comments><article class=comment><p>" + LONG + "</p></article></section></article>", "A B C"),
     ("<header><div class=content><p>" + LONG + "</p></div></header><div class=post><header><h1>Title</h1></header><p>Text.</p>"
      "</div>", "Title Text."),
+    ("<nav>Menu</nav><article aria-label='The search for water'><p>A</p></article>", "A"),
+    ("<main><article class='post has-sidebar'><p>A</p><article class=reply><p>" + LONG + "</p></article></article></main>"
+     "<aside>" + LONG + "</aside>", "A"),
+    ("<header>Site</header><p>News for all.</p><div class=content-sidebar-wrap><div class=content><p>" + LONG
+     + "</p><p>Tail.</p></div><div class=sidebar><p>" + LONG + "</p></div></div><footer>2024</footer>", LONG + " Tail."),
+    ("<body><form id=page><div class=menu><a href=a>One</a></div><div><p>" + LONG + "</p><p>" + LONG + "</p></div></form></body>",
+     f"{LONG} {LONG}"),
+    ("<div><p>A short post.</p></div><div class=comments><p>" + LONG + "</p></div>", "A short post."),
     (None, ""), ("", ""), ("<p", ""), ("<nav>Menu</nav>", ""),
 ]
 
