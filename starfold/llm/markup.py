@@ -6,11 +6,12 @@ import html
 import re
 from dataclasses import dataclass, field
 
-# Comments, elements whose content is never shown as text, declarations, then tags with
-# quoted or plain attributes.
+# Comments, drawings closed by their own tag, elements whose content is never shown as text,
+# declarations, then tags with quoted or plain attributes.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object|select)\b[^>]*>"
+    r"|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object|select)(?=[\s/>])[^>]*>"
     r".*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>",

@@ -76,6 +76,14 @@ def test_unclosed_tags_and_quotes():
     assert [b.text for b in text_blocks(page)] == ["a", "b", "x", "y z", "w"]
 
 
+@pytest.mark.parametrize("between", [
+    "<svg class='i'/>", "<svg/>", "<svg title='a>b' />", "<svg><path d='M0'/></svg>", "<svg-icon></svg-icon>",
+    "<title-bar></title-bar>", "<select-box>"])
+def test_text_after_drawings_and_custom_elements_stays(between):
+    page = f"<article><p>One.</p>{between}<p>Two.</p></article>"
+    assert [b.text for b in text_blocks(page)] == ["One.", "Two."]
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "u", 5), (2, PAGES[0][0] * 3, None, 5), (2, "", "u", 5)],
                                   "page_id long, html string, url string, n_chars int")
