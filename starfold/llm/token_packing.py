@@ -69,13 +69,15 @@ def pack_tokens(encoded: DataFrame, length: int = 2048, pad_id: int = 0, group_t
     - ``doc_ids`` and ``doc_offsets``: each segment's document and first token in it.
 
     Every task packs its documents in groups of about ``group_tokens`` tokens; nothing shuffles.
-    Documents without tokens appear in no row. Repeated rows are packed each.
+    Documents without tokens appear in no row. Repeated rows are packed each, and documents
+    without an id have a null in ``doc_ids``.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        segments: list[tuple[int, int, np.ndarray]] = []
+        segments: list[tuple[int | None, int, np.ndarray]] = []
         held = 0
         for batch in batches:
-            for doc, raw in zip(batch["id"], batch["token_ids"]):
+            for doc, named, raw in zip(batch["id"], batch["named"], batch["token_ids"]):
+                doc = doc if named else None
                 ids = np.frombuffer(raw or b"", "<u4")
                 for start in range(0, len(ids), length):
                     segments.append((doc, start, ids[start:start + length]))
@@ -86,13 +88,15 @@ def pack_tokens(encoded: DataFrame, length: int = 2048, pad_id: int = 0, group_t
         if segments:
             yield _matrix(segments, length, pad_id)
 
-    rows = encoded.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), "token_ids")
+    # A null among whole numbers would turn all of them into floats in pandas.
+    filler = F.lit("0").cast(encoded.schema[id_col].dataType)
+    rows = encoded.select(F.coalesce(id_col, filler).alias("id"), F.col(id_col).isNotNull().alias("named"), "token_ids")
     return rows.mapInPandas(pack, "ids binary, cu_seqlens array<int>, position_resets array<int>, "
                                   f"doc_ids array<{rows.schema['id'].dataType.simpleString()}>, "
                                   "doc_offsets array<long>")
 
 
-def _matrix(segments: list[tuple[int, int, np.ndarray]], length: int, pad_id: int) -> pd.DataFrame:
+def _matrix(segments: list[tuple[int | None, int, np.ndarray]], length: int, pad_id: int) -> pd.DataFrame:
     lines = []
     for row in best_fit_decreasing(np.array([len(s[2]) for s in segments]), length):
         ends = np.cumsum([0] + [len(segments[i][2]) for i in row])

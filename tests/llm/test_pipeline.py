@@ -1,5 +1,7 @@
 import corpus_pipeline
 
+from .conftest import invented_text
+
 
 def test_stages_keep_columns_and_clean_documents(spark, odd_documents):
     docs, left = odd_documents, []
@@ -14,5 +16,15 @@ def test_stages_keep_columns_and_clean_documents(spark, odd_documents):
     assert encoded.count() == len(left[3])
 
 
+def test_documents_that_share_or_lack_an_id_stay(spark):
+    """Made-up documents; the text of the last three is there already, word for word or nearly."""
+    texts = [invented_text(seed, 100) for seed in range(20, 26)]
+    rows = [*zip([1, 2, 2, None, None, 3], texts), (2, texts[0]), (None, texts[3]), (None, texts[5] + " changed")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        docs = stage(spark, docs, None)
+    assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted(zip(texts, [1, 2, 2, None, None, 3]))
+
+
 def test_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).columns == ["doc_id", "n_tokens", "token_ids"]

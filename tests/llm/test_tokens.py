@@ -78,6 +78,12 @@ def test_packed_rows_restore_documents(spark, odd_documents):
     assert {doc: b"".join(parts[k] for k in sorted(parts)) for doc, parts in restored.items()} == expected
 
 
+def test_documents_without_id_are_packed(spark):
+    rows = [(None, b"\1\0\0\0"), ((1 << 60) + 1, b"\2\0\0\0\3\0\0\0"), (None, None)]
+    packed = pack_tokens(spark.createDataFrame(rows, "doc_id long, token_ids binary").coalesce(1), length=8).collect()
+    assert [(r.doc_ids, r.cu_seqlens) for r in packed] == [([(1 << 60) + 1, None], [0, 2, 3])]
+
+
 def test_edits_keep_counts_exact(encoding):
     draw, counter = random.Random(6), PreTokenCounter(encoding)
     for _ in range(200):
