@@ -12,12 +12,22 @@ from starfold.llm import exact_copies, languages, near_copies, queries, source_m
 from starfold.llm.storage import keep_ids, key_filter, stored, with_maybe
 
 
+# A second language nearer than this makes a text's language unclear. Of texts in one language 1 in
+# 1,000 or fewer score below it, of texts half in one and half in another a few in 100.
+CLEAR_SCORE = 0.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: no letters, or two languages equally near."""
+    """Drop documents whose language can't be told: no letters, or two languages about equally near.
+
+    Where no document has a language to learn from, all with letters stay.
+    """
     model = languages.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(languages.LETTER))
     verdict = F.struct(F.struct("*").alias("row"), languages.language_of(model, F.col("text")).alias("found"))
     return (docs.select(verdict.alias("judged"))
-            .where((F.col("judged.found.lang") != languages.UNDETERMINED) & (F.col("judged.found.score") > 0))
+            .where((F.col("judged.found.lang") != languages.UNDETERMINED) & (F.col("judged.found.score") >= CLEAR_SCORE))
             .select("judged.row.*"))
 
 

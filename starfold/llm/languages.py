@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 GRAM_SLOTS = 1 << 15
 
 # Bytes of ASCII text that are not letters count as spaces.
@@ -121,7 +122,7 @@ def language_of(model: LanguageModel, text: Column) -> Column:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
 
     nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(nothing)
+    return F.when(text.rlike(LETTER), predict(text)).otherwise(nothing)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, ambiguous_below: float = 0.2, id_col: str = "doc_id",

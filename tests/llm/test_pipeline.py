@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 from .conftest import invented_text
@@ -26,5 +28,19 @@ def test_documents_that_share_or_lack_an_id_stay(spark):
     assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted(zip(texts, [1, 2, 2, None, None, 3]))
 
 
+def test_documents_without_language_labels_stay(spark, odd_documents):
+    unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, None)
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == [1, 2, 3, 7, 8, 9, 10, 12, 12, 13]
+
+
+def test_texts_between_two_languages_are_dropped(spark):
+    """Made-up texts of two invented languages, and one with as much of both."""
+    one, two = "kalo mita suro ", "bewy fhox gqud "
+    docs = spark.createDataFrame([(1, one * 9, "a"), (2, two * 9, "b"), (3, (one + two) * 3, None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, None).collect()) == [1, 2]
+
+
 def test_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).columns == ["doc_id", "n_tokens", "token_ids"]
