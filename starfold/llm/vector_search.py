@@ -31,6 +31,7 @@ class PivotTable:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: int = 16):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
+        self.most_rows = int(np.unique(ids, return_counts=True)[1].max())
         squares = (self.vectors.astype(np.float64) ** 2).sum(axis=1)
         self.square = squares.max()
         points = np.column_stack([self.vectors, np.sqrt(self.square - squares)])
@@ -45,9 +46,16 @@ class PivotTable:
     def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
         """The k best (id, score), higher scores first and smaller ids first among equals.
 
-        Candidates are scored in the order of their bounds, until the next bound is below the
-        k-th score.
+        An id with several rows counts once, with its best score.
         """
+        best: dict[int, int] = {}
+        for i, score in self._best_rows(query_id, query, k * self.most_rows):
+            best.setdefault(i, score)
+        return list(best.items())[:k]
+
+    def _best_rows(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
+        """The k best rows. Candidates are scored in the order of their bounds, until the next
+        bound is below the k-th score."""
         point = np.append(query.astype(np.float64), 0.0)
         away = [math.sqrt(((point - pivot) ** 2).sum()) for pivot in self.pivots]
         least = np.zeros(len(self.ids))
@@ -85,7 +93,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots:
     Both tables hold (vec_id, vector) with arrays of integers; scores must fit 64 bits. Returns
     query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id. A query with fewer than
     ``k`` candidates returns all. Null vectors and ids take no part, and only vectors with the
-    same number of components are compared.
+    same number of components are compared. Rows repeated under one id count as one vector; if
+    they differ, a pair of ids has the best score of its rows.
 
     Queries and candidates are dealt into blocks by a hash of their id. Every pair of blocks is one
     group of a shuffle with its own pivot table, so memory per task is fixed and no side is
@@ -105,13 +114,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots:
         rows = []
         if len(questions) and len(candidates):
             table = PivotTable(candidates["vec_id"].to_numpy(), np.stack(candidates["vector"]), pivots)
-            for query_id, query in zip(questions["vec_id"], questions["vector"]):
+            distinct = {(i, query.tobytes()): query for i, query in zip(questions["vec_id"], questions["vector"])}
+            for (query_id, _), query in distinct.items():
                 rows += [(query_id, i, score) for i, score in table.search(query_id, query, k)]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
     keys = ["width", "query_block", "block"]
     found = (asked.groupBy(*keys).cogroup(given.groupBy(*keys))
              .applyInPandas(search, "query_id long, vec_id long, score long"))
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -36,3 +36,11 @@ def test_odd_vectors_take_no_part(spark):
     got = sorted(map(tuple, nearest_vectors(df, df.where("vec_id % 10 = 0"), k=5).collect()))
     assert got == [(0, 1, 1, 32512), (0, 2, 10, 32512), (10, 1, 1, 131072), (10, 2, 0, 32512)]
     assert nearest_vectors(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(0, [1, 0]), (0, [1, 0]), (1, [9, 0]), (1, [9, 0]), (1, [7, 0]), (2, [8, 0]), (3, [6, 0]), (4, [5, 0]),
+            (5, [0, 3]), (5, [2, 0]), (5, [1, 1, 1])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = sorted(map(tuple, nearest_vectors(df, df.where("vec_id % 5 = 0"), k=3).collect()))
+    assert got == [(0, 1, 1, 9), (0, 2, 2, 8), (0, 3, 3, 6), (5, 1, 1, 18), (5, 2, 2, 16), (5, 3, 3, 12)]
