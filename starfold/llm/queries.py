@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.llm import (exact_copies, languages, main_text, near_copies, source_mixing, token_packing, tokens,
-                          vector_search)
+from starfold.llm import (exact_copies, languages, main_text, near_copies, packed_minhash, source_mixing, token_packing,
+                          tokens, vector_search, whitening, word_runs)
 
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
 MIX_SHARE = 1.5
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# Embeddings are whitened as whole numbers above zero.
+WHITENING_OFFSET = 1_000_000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +79,29 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_copies.near_copy_groups(documents(spark, tables_dir))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words per document: their number, the strongest, and digests of all runs
+    and of the text without the repeats."""
+    found = word_runs.find_word_runs(docs)
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", "strongest.length", "strongest.period",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, in steps of a 64th."""
+    steps = F.transform(vector_search.whole_components(F.col("embedding"), 64), lambda x: x + WHITENING_OFFSET)
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", steps.alias("vector"))
+    fit = whitening.fit_whitening(vectors, components=16)
+    return whitening.whiten_vectors(vectors, fit).select(
+        "vec_id", "component", F.lit(fit.rows).cast("long").alias("n"), F.expr("try_cast(deviation AS long)").alias("deviation"),
+        "whitened", "explained", F.lit(fit.identity_error).cast("double").alias("identity_error"))
+
+
+def packed_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate component of every document, by word 4-grams that ignore the case of A to Z."""
+    return packed_minhash.near_duplicate_components(documents(spark, tables_dir))
