@@ -11,13 +11,14 @@ the hot comic's partition (skew join) instead of leaving it to one task.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfold.functions.columns import date_from_parts, date_key
 from starfold.operators.history import as_of
-from starfold.sources.folders import is_finished, names_in, next_folder
+from starfold.session import new_work_path
 
 FACT_COLUMNS = [
     "snapshot_key", "review_id", "comic_id", "reviewer_id", "review_date_key", "author_id",
@@ -68,36 +69,37 @@ def snapshot_facts(latest: DataFrame, history: DataFrame, day: dt.date) -> DataF
     )
 
 
-def snapshot_replace(spark, facts: DataFrame, table_path: str, day: dt.date) -> None:
-    """Replace exactly one day of the fact table (``snapshot_key = day``).
+def create_fact_table(spark: SparkSession, table: str) -> None:
+    """Create the fact table ``table`` in Spark's catalog, one partition per snapshot day, unless it exists."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({FACT_SCHEMA}) USING parquet PARTITIONED BY (snapshot_key) "
+              f"LOCATION '{new_work_path(spark, 'fact-table')}'")
 
-    The rows go to the day's partition of a new load, which readers take in place of earlier
-    ones once it is complete: other days are never touched, a failed load leaves the old rows in
-    force, and an empty result still clears the day.
+
+def point_days(spark: SparkSession, table: str, folders: dict[int, str]) -> None:
+    """Let the partitions of the given days hold exactly the files in ``folders``.
+
+    The rows are written before, so readers see the old load of a day or the new one, never both and
+    never a part. Other days keep their files.
     """
-    key = snapshot_key_of(day)
-    (facts.where(F.col("snapshot_key") == key).drop("snapshot_key")
-     .write.parquet(f"{new_load(spark, table_path)}/snapshot_key={key}"))
-
-
-def new_load(spark, table_path: str) -> str:
-    """Folder for the next load of a fact table; each holds one partition per day it replaces."""
-    return next_folder(spark, table_path, "load=")
-
-
-def read_fact_table(spark, table_path: str) -> DataFrame:
-    """Read the fact table back, each day from the newest complete load that holds it.
-    ``snapshot_key`` comes from the folder names, so a filter on it prunes partitions."""
-    days = {}
-    for load in names_in(spark, table_path, "load="):
-        whole = is_finished(spark, f"{table_path}/{load}")
-        for day in names_in(spark, f"{table_path}/{load}", "snapshot_key="):
-            if whole or is_finished(spark, f"{table_path}/{load}/{day}"):
-                days[day] = f"{table_path}/{load}/{day}"
-    if not days:
-        return spark.createDataFrame([], FACT_SCHEMA)
-    return (spark.read.schema(FACT_SCHEMA).option("basePath", table_path).parquet(*days.values())
-            .select(*FACT_COLUMNS))
+    create_fact_table(spark, table)
+    for key, folder in folders.items():
+        day = f"PARTITION (snapshot_key = {key})"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {day} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {table} {day} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+
+
+def snapshot_replace(spark: SparkSession, facts: DataFrame, table: str, day: dt.date) -> None:
+    """Replace exactly one day of the fact table (``snapshot_key = day``); no rows clear the day."""
+    key, folder = snapshot_key_of(day), new_work_path(spark, "fact-day")
+    facts.where(F.col("snapshot_key") == key).drop("snapshot_key").write.parquet(folder)
+    point_days(spark, table, {key: folder})
+
+
+def read_days(spark: SparkSession, table: str, days: list[dt.date]) -> DataFrame:
+    """The fact rows of some days; only their partitions are read."""
+    keys = [snapshot_key_of(day) for day in days]
+    return spark.table(table).where(F.col("snapshot_key").isin(keys)).select(*FACT_COLUMNS)
 
 
 def backfill_facts(latest: DataFrame, history: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -147,9 +149,11 @@ def backfill_facts(latest: DataFrame, history: DataFrame, days: list[dt.date]) -
     )
 
 
-def write_days(spark, facts: DataFrame, table_path: str) -> None:
-    """Write facts of several days as one load, replacing exactly the days present in ``facts``."""
-    facts.write.partitionBy("snapshot_key").parquet(new_load(spark, table_path))
+def write_days(spark: SparkSession, facts: DataFrame, table: str, days: list[dt.date]) -> None:
+    """Replace the given days of the fact table in one write; a day without rows is cleared."""
+    folder = new_work_path(spark, "fact-days")
+    facts.write.partitionBy("snapshot_key").parquet(folder)
+    point_days(spark, table, {key: f"{folder}/snapshot_key={key}" for key in map(snapshot_key_of, days)})
 
 
 def clustered_write(df: DataFrame, path: str, key: str, partitions: int | None = None,
@@ -165,6 +169,86 @@ def clustered_write(df: DataFrame, path: str, key: str, partitions: int | None =
     out.parquet(path)
 
 
+def tiled_write(df: DataFrame, path: str, first: str, second: str, tie: str, files: int = 64) -> None:
+    """Write ``df`` as about ``files`` files of equal size that lookups by ``first`` or by ``second`` share alike.
+
+    The rows are cut into strips along ``first`` and each strip into files along ``second``, so that a value of
+    either column lies in about the square root of the files. ``tie``, a key of the rows, splits values that fill a
+    strip or file by themselves. The strips' bounds come from the three key columns alone.
+    """
+    at = F.struct(first, second, tie)
+    strips = max(1, math.isqrt(files))
+    places = df.select(at.alias("at"))
+    starts = places.repartitionByRange(strips, "at").groupBy(F.spark_partition_id()).agg(F.min("at").alias("start")).collect()
+    kind = places.schema["at"].dataType
+    strip = sum([(at >= F.struct(*map(F.lit, row.start)).cast(kind)).cast("int") for row in starts], F.lit(0))
+    keys = [second, first, tie]
+    (df.withColumn("_strip", strip).repartitionByRange(files, "_strip", *keys).sortWithinPartitions("_strip", *keys)
+     .drop("_strip").write.parquet(path))
+
+
+def snapshot_ranges(latest: DataFrame, history: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Facts of many snapshot days, each stored once per stretch of successive days on which it stays the same.
+
+    A review's own values are those of its newest landing on every day, so only comic attributes change.
+    The stretches are found per comic, before the reviews join them.
+    """
+    starts = sorted({day_start(day) for day in days})
+    all_days = F.array(*[F.lit(start).cast("timestamp_ntz") for start in starts])
+    spans = history.select("comic_id", F.explode(F.filter(
+        all_days, lambda day: (day >= F.col("valid_from")) & (day < F.col("valid_to")))).alias("day"), F.struct(
+            F.col("title").alias("comic_title"), F.col("alt").alias("comic_alt"), F.col("cost").alias("comic_cost"),
+            date_from_parts("year", "month", "day").alias("comic_created_on")).alias("comic"))
+    grid = history.select("comic_id").distinct().select("comic_id", F.posexplode(all_days).alias("number", "day"))
+    names = ["comic_title", "comic_alt", "comic_cost", "comic_created_on"]
+    by_day = grid.join(spans, ["comic_id", "day"], "left").withColumn("comic", F.struct(*[f"comic.{name}" for name in names]))
+
+    in_order = Window.partitionBy("comic_id").orderBy("number")
+    changed = ~F.col("comic").eqNullSafe(F.lag("comic").over(in_order)) | (F.col("number") == 0)
+    stretches = (by_day.withColumn("stretch", F.sum(changed.cast("int")).over(in_order)).groupBy("comic_id", "stretch")
+                 .agg(date_key(F.min("day")).alias("first_key"), date_key(F.max("day")).alias("last_key"),
+                      F.first("comic").alias("comic")))
+    whole = [date_key(F.lit(start).cast("timestamp_ntz")) for start in (starts[0], starts[-1])]
+    return latest.join(stretches, F.col("comic_num") == F.col("comic_id"), "left").select(
+        "review_id", F.coalesce("first_key", whole[0]).alias("first_key"), F.coalesce("last_key", whole[1]).alias("last_key"),
+        F.col("comic_num").alias("comic_id"), "reviewer_id", date_key("review_date").alias("review_date_key"), "author_id",
+        *[f"comic.{name}" for name in names], *REVIEW_VALUE_COLUMNS)
+
+
+def day_of_ranges(ranges: DataFrame, day: dt.date) -> DataFrame:
+    """The fact rows of one of the days that :func:`snapshot_ranges` covers."""
+    key = F.lit(snapshot_key_of(day))
+    return (ranges.where(key.between(F.col("first_key"), F.col("last_key"))).withColumn("snapshot_key", key)
+            .select(*FACT_COLUMNS))
+
+
+def versions_at(rows: DataFrame, history: DataFrame, at_column: str = "loaded_at", slices: int = 64) -> DataFrame:
+    """Attach ``version_from``, the start of the comic version valid at each row's own time, in one sorted pass.
+
+    Time is cut into ``slices`` of about as many rows. Each comic enters a slice with the version carried over from
+    before it, and within the slice its versions and rows are sorted together, so the rows of a hot comic
+    are spread over as many tasks as there are slices. Rows without a valid version get a null.
+    """
+    micros = F.unix_micros(F.col(at_column).cast("timestamp"))
+    cuts = rows.agg(F.percentile_approx(micros, [i / slices for i in range(1, slices)])).first()[0] or []
+    bounds = F.array(*[F.lit(cut) for cut in sorted(set(cuts))]).cast("array<bigint>")
+
+    def slice_of(at: Column) -> Column:
+        return F.size(F.filter(bounds, lambda bound: bound <= at))
+
+    since, until = (F.unix_micros(F.col(c).cast("timestamp")) for c in ("valid_from", "valid_to"))
+    versions = history.select(F.col("comic_id").alias("comic_num"), F.explode(F.sequence(slice_of(since), slice_of(until - 1))).alias("slice"),
+                              since.alias("at"), F.struct("valid_from", "valid_to").alias("version"))
+    events = rows.select("comic_num", slice_of(micros).alias("slice"), micros.alias("at"), F.struct("*").alias("row"))
+    together = versions.unionByName(events, allowMissingColumns=True)
+    # A version counts for rows of its own first moment.
+    so_far = Window.partitionBy("comic_num", "slice").orderBy("at", F.col("row").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = together.withColumn("version", F.last("version", ignorenulls=True).over(so_far)).where("row IS NOT NULL")
+    return found.select("row.*", F.when(F.col("version.valid_to") > F.col(f"row.{at_column}"), F.col("version.valid_from"))
+                        .alias("version_from"))
+
+
 def point_in_time_lookup(latest: DataFrame, history: DataFrame, at_column: str = "loaded_at") -> DataFrame:
     """Attach to each review the comic version valid at the review's own ``at_column``
     instant (an as-of join: equality on the comic, a range test on validity)."""

@@ -292,3 +292,24 @@ def churn_top(history: DataFrame, k: int = 20) -> DataFrame:
         F.col("versions").desc(), F.col("comic_id").asc()).limit(k)
     w = Window.orderBy(F.col("versions").desc(), F.col("comic_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "comic_id", "versions")
+
+
+def _comparable(value: Column) -> Column:
+    """Text that is equal for equal values: NULL is the empty string, and JSON objects and arrays are written anew."""
+    parsed = F.try_parse_json(F.when(value.rlike(r"^\s*[\[{]"), value))
+    return F.coalesce(F.to_json(parsed), value, F.lit(""))
+
+
+def source_drift(source: DataFrame, versions: DataFrame) -> DataFrame:
+    """Comics that differ between the source's staged rows and the current versions, with the columns that do."""
+    def side(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.select(F.col(key).alias("comic_id"), F.col("title").alias(f"{name}_title"),
+                           F.struct(*[_comparable(F.col(c)).alias(c) for c in TRACKED_COLUMNS]).alias(name))
+
+    both = side(source, "num", "source").join(side(versions, "comic_id", "warehouse"), "comic_id", "full_outer")
+    differs = F.array(*[F.when(F.col(f"source.{c}") != F.col(f"warehouse.{c}"), F.lit(c)) for c in TRACKED_COLUMNS])
+    state = (F.when(F.col("source").isNull(), "only_warehouse").when(F.col("warehouse").isNull(), "only_source")
+             .when(F.size("changed_columns") > 0, "changed"))
+    return (both.withColumn("changed_columns", F.filter(differs, lambda c: c.isNotNull())).withColumn("state", state)
+            .where("state IS NOT NULL")
+            .select("comic_id", "state", "changed_columns", "source_title", "warehouse_title"))

@@ -313,3 +313,31 @@ def field_profile(responses: DataFrame) -> DataFrame:
     return profile.join(totals, "entity_id").select(
         "entity_id", "field", "present", missing.alias("missing"), "nulls", "types", "max_length",
         (missing + F.col("nulls") > 0).alias("nullable"))
+
+
+def next_contract(control: DataFrame, profile: DataFrame) -> DataFrame:
+    """Each entity's next staging table: the declared columns, widened and extended by the fields it serves.
+
+    ``profile`` comes from :func:`field_profile`. Columns keep their types and NOT NULL marks, limits only grow and
+    new fields are nullable, so rows that fit the old table fit the next one.
+    """
+    declared = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.lit("bigint" if c == "num" else "string").alias("type"),
+        F.lit(c not in NOT_NULL_COLUMNS).alias("nullable"), F.lit(LENGTH_LIMITS.get(c)).cast("int").alias("max_length"))
+        for c in STAGED_COLUMNS])
+    base = control.select("entity_id", F.explode(declared).alias("c")).select("entity_id", "c.*")
+    seen = profile.join(control.select("entity_id"), "entity_id", "left_semi").select(
+        "entity_id", F.col("field").alias("column_name"), "types", F.col("max_length").alias("longest"))
+
+    def only(*types: str) -> Column:
+        return (F.size("types") > 0) & (F.size(F.array_except("types", F.array(*map(F.lit, types)))) == 0)
+
+    served = (F.when(only("integer"), "bigint").when(only("boolean"), "boolean").when(only("integer", "number"), "double")
+              .otherwise("string"))
+    added = F.col("type").isNull()
+    widened = F.col("longest") > F.col("max_length")
+    return base.join(seen, ["entity_id", "column_name"], "full_outer").select(
+        "entity_id", "column_name", F.coalesce("type", served).alias("type"), F.coalesce("nullable", F.lit(True)).alias("nullable"),
+        F.when(added, F.when(only("string"), F.col("longest"))).when(widened, F.col("longest")).otherwise(F.col("max_length"))
+        .cast("int").alias("max_length"),
+        F.when(added, "added").when(widened, "widened").otherwise("same").alias("change"))

@@ -190,3 +190,37 @@ def reward_restatement(reviews: DataFrame) -> DataFrame:
         "review_month", "as_of_month", F.coalesce(F.sum("reviews").over(order), F.lit(0)).cast("bigint").alias("reviews"),
         F.coalesce(F.sum("amount").over(order), F.lit(0)).cast("decimal(18,2)").alias("reward_total"))
     return known.withColumn("change", (F.col("reward_total") - F.lag("reward_total").over(order)).cast("decimal(18,2)"))
+
+
+KNOWN_REVIEW_SCHEMA = "review_id bigint, landed_on date, state struct<a:bigint,b:bigint>"
+
+
+def landed_states(reviews: DataFrame) -> DataFrame:
+    """Per review and day on which it landed: two hashes of the values of its newest landing that day, and the
+    number of rows."""
+    # Hashing skips nulls, so the places of nulls are hashed too.
+    values = [*CORRECTABLE_COLUMNS, F.concat(*[F.col(c).isNull().cast("string") for c in CORRECTABLE_COLUMNS])]
+    state = F.struct(F.xxhash64(F.lit(1), *values).alias("a"), F.xxhash64(F.lit(2), *values).alias("b"))
+    rows = reviews.select("review_id", "loaded_at", F.to_date("loaded_at").alias("landed_on"), state.alias("state"))
+    return (rows.repartition("review_id").groupBy("review_id", "landed_on")
+            .agg(F.max_by("state", F.struct("loaded_at", "state")).alias("state"), F.count("*").alias("landed_rows")))
+
+
+def audit_landings(states: DataFrame, known: DataFrame) -> DataFrame:
+    """Per day: landed rows, and how many reviews are new, changed since they landed before, or only sent again.
+
+    ``states`` comes from :func:`landed_states`, ``known`` (one row per review) from the days before.
+    """
+    before = F.lag("state").over(Window.partitionBy("review_id").orderBy("landed_on"))
+    rows = (states.unionByName(known.withColumn("landed_rows", F.lit(None).cast("bigint")))
+            .withColumn("before", before).where("landed_rows IS NOT NULL"))
+    return rows.groupBy("landed_on").agg(
+        F.sum("landed_rows").alias("landed_rows"), F.count_if(F.col("before").isNull()).alias("new_reviews"),
+        F.count_if(F.col("before") != F.col("state")).alias("changed_reviews"),
+        F.count_if(F.col("before") == F.col("state")).alias("resent_reviews"))
+
+
+def next_known(states: DataFrame, known: DataFrame) -> DataFrame:
+    """What a later audit needs: the newest state of every review."""
+    both = states.drop("landed_rows").unionByName(known)
+    return both.groupBy("review_id").agg(F.max(F.struct("landed_on", "state")).alias("last")).select("review_id", "last.*")

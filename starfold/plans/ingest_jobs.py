@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from starfold.functions.columns import STAGED_COLUMNS
-from starfold.operators import ingest
-from starfold.operators.history import HISTORY_SCHEMA, empty_history, merge_batches
+from starfold.operators import ingest, key_gaps
+from starfold.operators.history import HISTORY_SCHEMA, build_history, current, empty_history, merge_batches, source_drift
 from starfold.operators.run_counts import count_by_run, last_staged
 from starfold.session import new_work_path
 from starfold.sources.tables import Tables
@@ -28,8 +28,10 @@ DEFAULT_MODE = "0"
 
 
 def default_run_time(spark: SparkSession, root: str) -> dt.datetime:
-    """The newest scheduled run's time: the default ``at`` of a load."""
-    return Tables(spark, root).trigger_runs.agg(F.max("triggered_at")).first()[0]
+    """The default ``at`` of a load: the newest scheduled run's time or, without a schedule, the newest fetch."""
+    t = Tables(spark, root)
+    return (t.trigger_runs.agg(F.max("triggered_at")).first()[0] or t.api_responses.agg(F.max("fetched_at")).first()[0]
+            or dt.datetime(1970, 1, 1))
 
 
 def _plan(spark: SparkSession, root: str, mode: str | None):
@@ -373,6 +375,55 @@ def ingest_run_replay(spark: SparkSession, root: str, control: DataFrame | None
         "run_id", "entity_id", "lo", "hi", "staged", "rejected", "watermark")
 
 
+def load_gap_replay(spark: SparkSession, root: str, settled: DataFrame | None = None, after: int | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Replay every scheduled run with delta runs that ask only for keys still open.
+
+    Returns a row per run, entity and stretch of consecutive planned keys: its bounds, the number of keys and
+    how many of them are not settled afterwards. The keys that each run settles are written to ``<out_dir>/settled``;
+    at first those up to an entity's watermark are. :func:`settled_keys` reads them as of a run, and
+    ``settled`` and ``after`` (that run's id) resume from there.
+    """
+    t, out = Tables(spark, root), out_dir or new_work_path(spark, "gap-replay")
+    runs = t.trigger_runs
+    if after is not None:
+        last = runs.where(F.col("run_id") == after).select(F.struct("triggered_at", "run_id").alias("last"))
+        runs = runs.join(F.broadcast(last), F.struct("triggered_at", "run_id") > F.col("last")).drop("last")
+    schedule = _schedule(runs)
+    order = spark.createDataFrame([(i, run_id, at, full) for i, (run_id, at, full) in enumerate(schedule, start=1)],
+                                  "run_idx bigint, run_id bigint, triggered_at timestamp_ntz, full int")
+    entities = t.entity_control.select("entity_id")
+    known = settled if settled is not None else t.entity_control.where("watermark >= 1").select(
+        "entity_id", F.lit(1).cast("bigint").alias("lo"), F.col("watermark").alias("hi"))
+
+    responses = (t.api_responses.join(entities, "entity_id", "left_semi")
+                 .withColumn("bucket", _first_visible_run(schedule)(F.col("fetched_at"))))
+    reached = _kept(key_gaps.newly_reached(responses if schedule else responses.limit(0)), f"{out}/reached")
+    planned = _kept(key_gaps.first_planned(reached, known, entities), f"{out}/planned")
+    failing = _kept(key_gaps.failing_ranges(responses, planned), f"{out}/failing")
+
+    by_run = key_gaps.settled_by_run(planned, failing).join(order, "run_idx")
+    first = known.select("entity_id", "lo", "hi", F.lit(None).cast("bigint").alias("run_id"),
+                         F.lit(None).cast("timestamp_ntz").alias("triggered_at"))
+    first.unionByName(by_run.select(*first.columns)).write.parquet(f"{out}/settled")
+    return (key_gaps.planned_by_run(order.select("run_idx", "full"), reached, planned, failing).join(order, "run_idx")
+            .select("run_id", "entity_id", "lo", "hi", (F.col("hi") - F.col("lo") + 1).alias("keys"), "unsettled"))
+
+
+def _kept(rows: DataFrame, path: str) -> DataFrame:
+    """Write one step of a job and go on from the written table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def settled_keys(spark: SparkSession, replay_dir: str, at: dt.datetime, run_id: int) -> DataFrame:
+    """Ranges (entity_id, lo, hi) of the keys settled once the run ``run_id``, triggered ``at``, was over, as
+    :func:`load_gap_replay` wrote them to ``replay_dir``."""
+    run = F.struct(F.lit(at).cast("timestamp_ntz").alias("triggered_at"), F.lit(run_id).cast("bigint").alias("run_id"))
+    rows = spark.read.parquet(f"{replay_dir}/settled")
+    return rows.where(F.col("run_id").isNull() | (F.struct("triggered_at", "run_id") <= run)).select("entity_id", "lo", "hi")
+
+
 def _parsed_by_response(spark: SparkSession, root: str) -> DataFrame:
     return ingest.payload_parse(Tables(spark, root).api_responses).select("response_id", *STAGED_COLUMNS[1:])
 
@@ -406,8 +457,8 @@ def ingested_comic_history(spark: SparkSession, root: str, entity: int = 1, hist
     run being a batch loaded at its time.
 
     A comic that a run stages from the same response as the run before cannot change its
-    history and is left out before bodies are parsed; runs that share a second form one batch and
-    keep all their rows. Resumes from the ``history`` and ``control`` tables written under
+    history and is left out before bodies are parsed. Runs that share a second form one batch and
+    keep all their rows, as does the run after them: rows in conflict there left the history as it was. Resumes from the ``history`` and ``control`` tables written under
     ``out_dir``; rejects are written beside them and control last.
     """
     out = out_dir or new_work_path(spark, "ingested-history")
@@ -419,7 +470,8 @@ def ingested_comic_history(spark: SparkSession, root: str, entity: int = 1, hist
     by_run = Window.partitionBy("num").orderBy("run_order")
     staged = (replay.classified.where(F.col("reason").isNull() & (F.col("entity_id") == entity)).join(runs, "run_id")
               .withColumn("before", F.lag("response_id").over(by_run))
-              .where(F.col("shared") | ~F.col("response_id").eqNullSafe(F.col("before"))))
+              .withColumn("after_shared", F.coalesce(F.lag("shared").over(by_run), F.lit(False)))
+              .where(F.col("shared") | F.col("after_shared") | ~F.col("response_id").eqNullSafe(F.col("before"))))
     batches = staged.select("num", "response_id", "loaded_at").join(_parsed_by_response(spark, root), "response_id")
     merged, rejects = merge_batches(history if history is not None else empty_history(spark), batches)
     merged.write.parquet(f"{out}/history")
@@ -432,3 +484,18 @@ def source_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Fields each source entity serves in its JSON bodies: how often they are present, missing and
     null, their types and the longest text, from which staging columns can be declared."""
     return ingest.field_profile(Tables(spark, root).api_responses)
+
+
+def staging_contract_evolve(spark: SparkSession, root: str) -> DataFrame:
+    """Each source entity's next staging table definition, so that new fields and longer texts fit."""
+    return ingest.next_contract(Tables(spark, root).entity_control, source_field_profile(spark, root))
+
+
+def source_drift_report(spark: SparkSession, root: str, entity: int = 1) -> DataFrame:
+    """Comics whose current warehouse version differs from what the source last served."""
+    t = Tables(spark, root)
+    control = ingest.control_scan(t.entity_control, [entity])
+    responses = t.api_responses.where(F.col("entity_id") == entity)
+    plan = ingest.load_range_plan(control, ingest.source_high_marks(responses), "1")
+    chosen = ingest.choose_responses(ingest.planned_candidates(responses, plan))
+    return source_drift(ingest.staged_rows(ingest.classify_chosen(chosen)), current(build_history(t.comic_batches)))

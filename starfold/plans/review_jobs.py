@@ -312,3 +312,34 @@ FROM known"""
 def reviewer_adjusted_ratings(spark: SparkSession, root: str, penalty: float = 10.0) -> DataFrame:
     """Each comic's mean rating, plain and freed from how harsh or lenient its reviewers are."""
     return ratings.adjusted_ratings(latest(spark, root), new_work_path(spark, "adjusted-ratings"), penalty)
+
+
+def review_landing_audit(spark: SparkSession, root: str, known: DataFrame | None = None, after: dt.date | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Per day: how many reviews landed for the first time, landed with corrections, or were only sent again.
+
+    What later days need, a narrow row per review, is written to ``<out_dir>/known``. Passing it on as ``known`` audits
+    the days later than ``after`` without reading the landings before them.
+    """
+    landed, out = Tables(spark, root).comic_reviews, out_dir or new_work_path(spark, "landing-audit")
+    if after is not None:
+        landed = landed.where(F.col("loaded_at") >= F.lit(after + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    before = known if known is not None else spark.createDataFrame([], reviews.KNOWN_REVIEW_SCHEMA)
+    rows = reviews.landed_states(landed)
+    rows.write.parquet(f"{out}/landed")
+    states = spark.read.schema(rows.schema).parquet(f"{out}/landed")
+    reviews.next_known(states, before).write.parquet(f"{out}/known")
+    return reviews.audit_landings(states, before)
+
+
+_VALUES_OF_LANDING = ", ".join(reviews.CORRECTABLE_COLUMNS)
+REVIEW_LANDING_AUDIT_SQL = f"""WITH days AS (
+  SELECT review_id, CAST(loaded_at AS DATE) AS landed_on, count(*) AS n,
+         arg_max(ROW({_VALUES_OF_LANDING}), loaded_at) AS state
+  FROM comic_reviews GROUP BY ALL),
+steps AS (SELECT *, lag(state) OVER w AS before, row_number() OVER w AS nth
+          FROM days WINDOW w AS (PARTITION BY review_id ORDER BY landed_on))
+SELECT landed_on, CAST(sum(n) AS BIGINT) AS landed_rows, count(*) FILTER (WHERE nth = 1) AS new_reviews,
+       count(*) FILTER (WHERE nth > 1 AND before IS DISTINCT FROM state) AS changed_reviews,
+       count(*) FILTER (WHERE nth > 1 AND before IS NOT DISTINCT FROM state) AS resent_reviews
+FROM steps GROUP BY landed_on"""

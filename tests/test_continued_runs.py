@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starfold.operators import ingest, quality
-from starfold.plans import fact_jobs, history_jobs, ingest_jobs, quality_jobs, review_jobs, stream_jobs, warehouse_run
+from starfold.operators.history import build_history
+from starfold.plans import (estimate_jobs, fact_jobs, history_jobs, ingest_jobs, quality_jobs, review_jobs, stream_jobs,
+                            warehouse_run)
 from starfold.sources.tables import SCHEMAS, Tables
 from tests.helpers import rows_of
 
@@ -141,3 +143,41 @@ def test_field_profile(spark):
     got = {r.field: tuple(r)[2:] for r in ingest.field_profile(spark.createDataFrame(rows, SCHEMAS["api_responses"])).collect()}
     assert got == {"a": (3, 1, 0, ["integer", "number"], None, True), "b": (2, 2, 0, ["object", "string"], 4, True),
                    "c": (2, 2, 1, ["boolean"], None, True), "A": (1, 3, 0, ["array"], None, True)}
+
+
+def test_version_after_conflicting_runs(spark, scratch):
+    """Two runs within one second stage different rows of a comic, which leaves its history as it was; the next
+    run stages the second row again, and that starts a version."""
+    times = [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2, 0, 0, 0, 100), dt.datetime(2024, 1, 2, 0, 0, 0, 900), dt.datetime(2024, 1, 3)]
+    body = '{"num": 1, "year": "2024", "month": "1", "day": "1", "title": "%s", "safe_title": "t", "img": "i"}'
+    rows = {
+        "entity_control": [(1, "comics", None, None, "u", 1)],
+        "trigger_runs": [(i, at, "1") for i, at in enumerate(times, start=1)],
+        "api_responses": [(i, 1, 1, "u", 200, body % title, None, at) for i, (title, at) in enumerate(zip("ABC", times), start=1)]}
+    for name, values in rows.items():
+        spark.createDataFrame(values, SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    history = ingest_jobs.ingested_comic_history(spark, scratch)
+
+    control, staged = Tables(spark, scratch).entity_control, []
+    for at, until in zip(times, [*times[1:], dt.datetime(2025, 1, 1)]):
+        seen = Tables(spark, scratch).api_responses.where(F.col("fetched_at") < F.lit(until).cast("timestamp_ntz"))
+        paths = ingest_jobs.run_ingest(control, seen, "1", at, f"{scratch}/runs")
+        control = spark.read.parquet(paths["control"])
+        staged.append(ingest_jobs.read_staging(spark, paths["staging"]).withColumn("loaded_at", F.lit(at).cast("timestamp_ntz")))
+    batches = staged[0].unionAll(staged[1]).unionAll(staged[2]).unionAll(staged[3])
+    assert rows_of(history) == rows_of(build_history(batches))
+    assert [r.title for r in history.orderBy("valid_from").collect()] == ["A", "C"]
+
+
+def test_empty_tables(spark, sf0001, scratch):
+    """Loads take their time from the newest fetch without a schedule, and segments need no reviews."""
+    root = folder_like(sf0001, scratch, "trigger_runs")
+    spark.createDataFrame([], SCHEMAS["trigger_runs"]).write.parquet(f"{root}/trigger_runs.parquet")
+    newest = Tables(spark, root).api_responses.agg(F.max("fetched_at")).first()[0].replace(microsecond=0)
+    assert {r.last_attempt_at for r in ingest_jobs.control_advance(spark, root).collect()} == {newest}
+    assert ingest_jobs.load_gap_replay(spark, root).count() == 0
+    os.unlink(f"{root}/comic_reviews.parquet")
+    spark.createDataFrame([], SCHEMAS["comic_reviews"]).write.parquet(f"{root}/comic_reviews.parquet")
+    assert estimate_jobs.reviewer_behavior_clusters(spark, root).count() == 0
+    assert review_jobs.review_landing_audit(spark, root).count() == 0
+    assert fact_jobs.fact_lookup_layout(spark, root).count() == fact_jobs.review_versions_by_time(spark, root).count() == 0

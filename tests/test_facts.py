@@ -1,26 +1,34 @@
 import datetime as dt
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starfold.operators import facts
 from starfold.plans import fact_jobs
+from tests.helpers import rows_of
 
 
-def test_snapshot_replace_only_touches_its_day(spark, sf0001, scratch):
-    table = f"{scratch}/facts"
+def test_snapshot_replace_only_touches_its_day(spark, sf0001):
+    """Plain reads of the table see one row per review and day, however often a day is loaded."""
+    table = fact_jobs.new_table("loaded_twice")
     d1, d2 = dt.date(2020, 1, 1), dt.date(2021, 1, 1)
     a = fact_jobs.review_snapshot_load(spark, sf0001, d1, table).count()
     fact_jobs.review_snapshot_load(spark, sf0001, d2, table)
     fact_jobs.review_snapshot_load(spark, sf0001, d2, table)
-    all_rows = facts.read_fact_table(spark, table)
-    assert all_rows.where(F.col("snapshot_key") == 20200101).count() == a
-    assert all_rows.where(F.col("snapshot_key") == 20210101).count() == a
+
+    def per_day():
+        return {r[0]: r[1] for r in spark.table(table).groupBy("snapshot_key").count().collect()}
+
+    assert per_day() == {20200101: a, 20210101: a}
+    fact_jobs.review_snapshot_backfill(spark, sf0001, [d2, dt.date(2022, 1, 1)], table)
+    assert per_day() == {20200101: a, 20210101: a, 20220101: a}
     empty = fact_jobs.snapshot_rows(spark, sf0001, d2).limit(0)
     facts.snapshot_replace(spark, empty, table, d2)
-    after = facts.read_fact_table(spark, table)
-    assert after.where(F.col("snapshot_key") == 20210101).count() == 0
-    assert after.where(F.col("snapshot_key") == 20200101).count() == a
+    assert per_day() == {20200101: a, 20220101: a}
+    facts.write_days(spark, empty, table, [d1])
+    assert per_day() == {20220101: a}
 
 
 def test_one_fact_per_review_and_orphans_kept(spark, sf001):
@@ -30,14 +38,10 @@ def test_one_fact_per_review_and_orphans_kept(spark, sf001):
     assert orphans.count() > 0
 
 
-def test_clustered_write_layout(spark, sf001, scratch):
-    table = f"{scratch}/clustered"
-    fact_jobs.fact_clustered_write(spark, sf001, dt.date(2023, 1, 2), table)
-    import glob
-
+def test_clustered_write_layout(spark, sf001):
     ranges = []
-    for path in glob.glob(f"{table}/load=*/snapshot_key=20230102/*.parquet"):
-        f = pq.ParquetFile(path)
+    for path in fact_jobs.fact_clustered_write(spark, sf001, dt.date(2023, 1, 2)).inputFiles():
+        f = pq.ParquetFile(urlparse(path).path)
         if f.metadata.num_rows == 0:
             continue
         ids = f.read(columns=["review_id"]).column(0).to_pylist()
@@ -53,10 +57,62 @@ def test_incremental_append_bounded_batches(spark, sf001, scratch):
     assert got.count() == spark.read.parquet(f"{sf001}/comic_reviews.parquet").count()
 
 
-def test_unfinished_load_leaves_the_day_in_force(spark, sf0001, scratch):
-    table, day = f"{scratch}/facts", dt.date(2020, 1, 1)
+def test_failed_load_leaves_the_day_in_force(spark, sf0001):
+    table, day = fact_jobs.new_table("failing"), dt.date(2020, 1, 1)
     before = fact_jobs.review_snapshot_load(spark, sf0001, day, table).count()
-    broken = f"{table}/load=99999999-broken/snapshot_key=20200101"
-    facts.read_fact_table(spark, table).drop("snapshot_key").limit(1).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(broken)
-    assert facts.read_fact_table(spark, table).count() == before > 1
+    broken = fact_jobs.snapshot_rows(spark, sf0001, day).withColumn("comic_title", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        facts.snapshot_replace(spark, broken, table, day)
+    assert spark.table(table).count() == before > 1
+
+
+def test_lookups_by_comic_or_date_open_few_files(spark, sf001):
+    """Counted from the files' footers, over all comics and all review dates."""
+    written = fact_jobs.fact_lookup_layout(spark, sf001)
+    bounds, sizes = {"comic_id": [], "review_date_key": []}, []
+    for path in written.inputFiles():
+        metadata = pq.ParquetFile(urlparse(path).path).metadata
+        if metadata.num_rows:
+            sizes.append(metadata.num_rows)
+            for i in range(metadata.num_columns):
+                name = metadata.schema.column(i).name
+                if name in bounds:
+                    stats = [metadata.row_group(g).column(i).statistics for g in range(metadata.num_row_groups)]
+                    bounds[name].append((min(s.min for s in stats), max(s.max for s in stats)))
+    assert len(sizes) == 64 and max(sizes) <= 2 * sum(sizes) / 64
+    for name, files in bounds.items():
+        values = [row[0] for row in written.select(name).distinct().collect()]
+        opened = sum(low <= value <= high for value in values for low, high in files)
+        assert opened / len(values) <= 64 / 3
+
+
+def test_ranges_restore_each_day(spark, sf0001):
+    days = [dt.date(2024, 1, 1), dt.date(2019, 4, 1), dt.date(2021, 6, 1), dt.date(2019, 4, 1)]
+    ranges = fact_jobs.fact_snapshot_ranges(spark, sf0001, days)
+    for day in days:
+        assert rows_of(facts.day_of_ranges(ranges, day)) == rows_of(fact_jobs.snapshot_rows(spark, sf0001, day))
+    assert fact_jobs.fact_snapshot_ranges(spark, sf0001, []).count() == 0
+
+
+def test_comic_that_returns_to_old_values_gives_three_ranges(spark):
+    days = [dt.date(2020, 1, day) for day in (1, 2, 3)]
+    start = dt.datetime(2019, 1, 1)
+    versions = [(7, "A", start, dt.datetime(2020, 1, 2)), (7, "B", dt.datetime(2020, 1, 2), dt.datetime(2020, 1, 3)),
+                (7, "A", dt.datetime(2020, 1, 3), dt.datetime(9999, 12, 31)), (8, None, dt.datetime(2020, 1, 2), dt.datetime(9999, 12, 31))]
+    history = spark.createDataFrame(versions, "comic_id long, title string, valid_from timestamp_ntz, valid_to timestamp_ntz").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in ("alt", "year", "month", "day")], F.lit(None).cast("decimal(8,2)").alias("cost"))
+    latest = spark.createDataFrame([(1, 7), (2, 8), (3, 9)], "review_id long, comic_num long").select(
+        "*", *[F.lit(1).alias(c) for c in ("reviewer_id", "author_id", *facts.REVIEW_VALUE_COLUMNS)], F.lit(days[0]).alias("review_date"))
+    got = facts.snapshot_ranges(latest, history, days).select("review_id", "first_key", "last_key", "comic_title")
+    assert sorted(map(tuple, got.collect())) == [
+        (1, 20200101, 20200101, "A"), (1, 20200102, 20200102, "B"), (1, 20200103, 20200103, "A"),
+        (2, 20200101, 20200103, None), (3, 20200101, 20200103, None)]
+
+
+def test_hot_comic_is_spread_over_time_slices(spark, sf001):
+    """One pass over slices of time finds the versions that the join on validity finds."""
+    latest = fact_jobs.latest(spark, sf001).select("review_id", "comic_num", "loaded_at")
+    history = fact_jobs.comic_history(spark, sf001)
+    expected = facts.point_in_time_lookup(latest, history).select("review_id", "comic_num", "loaded_at", "version_from")
+    for slices in (1, 7):
+        assert rows_of(facts.versions_at(latest, history, slices=slices)) == rows_of(expected)
