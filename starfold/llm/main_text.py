@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -14,154 +15,173 @@ from pyspark.sql import functions as F
 
 from starfold.llm.markup import HEADINGS, Block, Element, text_blocks
 
-# Elements, and words in class, id or role, that mark what surrounds an article.
-BOILERPLATE_ELEMENTS = frozenset("nav footer aside form button menu dialog header".split())
-BOILERPLATE_WORDS = frozenset(
-    "ad ads alert aside banner discussion feedback form gdpr header login menu modal nav notice notices pager privacy "
-    "replies reply respond responses search share sharing signup social toolbar warning widget widgets".split())
-# These also count within longer words, such as commentlist or leftsidebar.
-BOILERPLATE_STEMS = re.compile(
-    "advert|announce|breadcrumb|comment|consent|cookie|copyright|disclaimer|disqus|footer|masthead|navbar|navigation|"
-    "newsletter|notification|pagination|paywall|popup|promo|recommended|related|sidebar|sponsor|subscri")
-NEVER_WRAPPERS = BOILERPLATE_ELEMENTS - {"form"}
+# Elements that surround an article. An article within the first kind belongs to it.
+ASIDES = frozenset("nav footer aside button menu dialog".split())
 CONTENT_ELEMENTS = frozenset("article main".split())
-CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
-# Texts of their own, which may well be longer than a short article.
+
+# Words in class, id and role that speak of boilerplate, of articles, and of neither.
+BOILERPLATE_WORDS = re.compile(
+    "ads?|advert(?:s|isements?|ising)?|alerts?|announcements?|aside|banners?|breadcrumbs?|comments?|commenting|consent|cookies?|"
+    "copyright|disclaimer|discussion|disqus|feedback|footer|form|gdpr|header|login|masthead|menu|modal|nav|navbar|navigation|"
+    "newsletter|notices?|notifications?|pager|pagination|paywall|popup|privacy|promo(?:tion|ted)?s?|recommended|related|repl(?:y|ies)|"
+    "respond|responses|search|shar(?:e|ing)|sidebar|signup|social|sponsor(?:s|ed)?|subscri(?:be|ption)|toolbar|warning|widgets?")
+CONTENT_WORDS = frozenset("article articlebody body content entry main post story text".split())
+WRAPPER_WORDS = frozenset("container inner layout outer page wrap wrapper".split())
+PLAIN_WORDS = WRAPPER_WORDS | frozenset(
+    "area articles bar big block bottom bottomline box button buttons center col column fixed global group holder icons item items "
+    "large left line link links list message messages module news panel policy posts primary region right row secondary section site "
+    "slot small stories sub thread top unit us user zone".split())
+COMPOUND = re.compile(f"(?:{'|'.join(sorted(PLAIN_WORDS))})?(?:{BOILERPLATE_WORDS.pattern})(?:{'|'.join(sorted(PLAIN_WORDS))})?")
+# Texts of their own, which may hold articles and be longer than the page's article.
 OWN_TEXTS = re.compile("comment|disqus|discussion|repl(?:y|ies)|respon|related|recommended|cookie|consent|gdpr|privacy")
 WORD = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]+")
 
-# Costs in thousandths of log odds. What the elements say outweighs what the text looks like
-# together with all ties to other blocks.
-STRUCTURE = {"boilerplate": -6000, "content": 6000, "content words": 3000, "none": 0}
+# Costs in thousandths of log odds.
+ELEMENTS = {"boilerplate": -6000, "content": 3000, "": 0}
 LOOKS_LIMIT = 2.0
 NEIGHBOURS = 1200
 SIBLINGS = 600
 
-# Starting weights of the text classifier: intercept, log length, share of link text, sentence
-# ends per word, heading.
-START = np.array([-1.5, 0.6, -4.0, 1.0, 0.5])
+# Starting weights of the classifier. Of the text: intercept, log length, share of link text, sentence ends per
+# word, heading. Of the words around it: only boilerplate, boilerplate beside others, content.
+TEXT_WEIGHTS = 5
+START = np.array([-1.5, 0.6, -4.0, 1.0, 0.5, -6.5, -1.0, 1.5])
 
 
-@lru_cache(maxsize=1 << 14)
-def mark_of(name: str, hints: str) -> str:
-    """What an element says about its content by its name and its class, id and role."""
-    words = {w.lower() for w in WORD.findall(hints)}
-    against = words & BOILERPLATE_WORDS | set(BOILERPLATE_STEMS.findall(hints.lower()))
-    if name == "header" and not against or name not in CONTENT_ELEMENTS and against == {"header"} and words & CONTENT_WORDS:
-        return "header"
-    if name == "article" and against:
-        return "outer article"
-    if name in CONTENT_ELEMENTS:
-        return "content"
-    if against and name != "body" or name in BOILERPLATE_ELEMENTS:
-        return "boilerplate"
-    return "content words" if words & CONTENT_WORDS else "none"
+@dataclass(frozen=True)
+class Place:
+    """What the elements around a text say: ``kind`` by their names, the rest by their words.
+
+    ``closed`` is boilerplate that articles within it don't leave.
+    """
+
+    kind: str = ""
+    article: bool = False
+    closed: bool = False
+    against: bool = False
+    doubtful: bool = False
+    content: bool = False
 
 
-def structure_of(element: Element | None, wrappers: Collection[Element] = ()) -> str:
-    """The mark that holds for a block: that of the innermost marked element.
+@lru_cache(maxsize=1 << 14)
+def words_of(hints: str) -> tuple[bool, bool, bool]:
+    """Whether some name in the hints speaks of boilerplate alone, of boilerplate among other things, of content.
 
-    Class words for content don't free a block from boilerplate further out, and a header is part
-    of the article that holds it, else boilerplate. An article whose own words speak of
-    boilerplate, such as has-sidebar or comment, is boilerplate only within another article or
-    other boilerplate. ``wrappers`` say nothing of what they hold.
+    ``related-posts`` is of the first kind, ``related-work`` and ``privacy-law`` of the second. Names such as
+    ``has-sidebar`` or ``content-sidebar-wrap`` tell of a page's layout.
     """
-    header = content_words = outer = False
-    while element:
-        mark = "none" if element in wrappers else mark_of(element.name, element.hints)
-        if outer and (mark == "boilerplate" or element.name == "article"):
-            return "boilerplate"
-        if mark in ("boilerplate", "content"):
-            return mark
-        outer |= mark == "outer article"
-        if mark == "content words":
-            content_words, header = True, False
-        header |= mark == "header"
-        element = element.parent
-    return "content" if outer else "boilerplate" if header else "content words" if content_words else "none"
-
-
-def structures(blocks: list[Block], looks: np.ndarray) -> list[str]:
-    """The mark that holds for each block, with page wrappers taken out.
-
-    A form, or an element with words such as content-sidebar-wrap, that holds most of a page's
-    text is a wrapper if no marked content and little else that looks like content lies outside.
-    Comments and notices can hold most of the text too; next to any other content they stay
-    boilerplate.
+    against = doubtful = content = False
+    for name in hints.split():
+        words = [w.lower() for w in WORD.findall(name)]
+        if not words or words[0] in ("has", "with", "no", "without"):
+            continue
+        bad = [w for w in words if COMPOUND.fullmatch(w)]
+        good = CONTENT_WORDS.intersection(words)
+        if bad and not (good and (bad == ["header"] or WRAPPER_WORDS.intersection(words))):
+            alone = all(w in bad or w in good or w in PLAIN_WORDS or w.isdigit() for w in words)
+            against, doubtful = against or alone, doubtful or not alone
+        content |= bool(good) and not bad
+    return against, doubtful, content
+
+
+def place_of(element: Element, above: Place, most_text: bool) -> Place:
+    """The place of what an element holds, given the place of the element.
+
+    A form or a name in it, such as page-menu, says nothing of an element that holds most of the page's text, unless the
+    name is that of texts of their own, such as comments.
     """
+    name, (against, doubtful, content) = element.name, words_of(element.hints)
+    own = bool(against and OWN_TEXTS.search(element.hints.lower()))
+    if name in ("body", "html"):
+        return above
+    if name in ASIDES:
+        return replace(above, kind="boilerplate", closed=True)
+    if name in CONTENT_ELEMENTS:
+        if above.closed:
+            return above
+        inner = above.article and against
+        return Place("content", above.article or name == "article", inner and own, inner)
+    if name == "header" or element.hints.lower() == "header":
+        return above if above.kind == "content" or above.content else replace(above, kind="boilerplate")
+    if name == "form" and not most_text:
+        above = replace(above, kind="boilerplate")
+    if against and most_text and not own:
+        against = False
+    return replace(above, closed=above.closed or own, against=above.against or against, doubtful=above.doubtful or doubtful,
+                   content=above.content or content)
+
+
+def places(blocks: list[Block]) -> list[Place]:
+    """The place of each block; every element is looked at once."""
     held: dict[Element, int] = {}
     for block in blocks:
         element = block.element
-        while element:
-            if element.name not in NEVER_WRAPPERS and mark_of(element.name, element.hints) == "boilerplate":
-                held[element] = held.get(element, 0) + len(block.text)
+        while element is not None and element not in held:
+            held[element] = 0
             element = element.parent
-    marks, wrappers = [structure_of(b.element) for b in blocks], set()
-    half = sum(len(b.text) for b in blocks) / 2
-    for wrapper in sorted((e for e, chars in held.items() if chars > half), key=lambda e: e.depth):
-        outside = [(mark, len(b.text)) for b, mark, look in zip(blocks, marks, looks)
-                   if STRUCTURE[mark] + look > 0 and not _holds(wrapper, b.element)]
-        room = 0 if OWN_TEXTS.search(wrapper.hints.lower()) else held[wrapper] / 4
-        if all(mark == "none" for mark, _ in outside) and sum(chars for _, chars in outside) <= room:
-            wrappers.add(wrapper)
-            marks = [structure_of(b.element, wrappers) for b in blocks]
-    return marks
-
-
-def _holds(outer: Element, element: Element | None) -> bool:
-    while element and element.depth > outer.depth:
-        element = element.parent
-    return element is outer
-
-
-def text_looks(blocks: list[Block], weights: np.ndarray) -> np.ndarray:
-    """How much each text looks like content, in the unit of STRUCTURE."""
-    features = np.array([text_features(b) for b in blocks])
-    return np.clip(features @ weights, -LOOKS_LIMIT, LOOKS_LIMIT) * 1000
-
-
-def text_features(block: Block) -> tuple[float, ...]:
-    """What the text itself tells: see START."""
+        held[block.element] += len(block.text)
+    outward = sorted(held, key=lambda e: -e.depth)
+    for element in outward:
+        if element.parent is not None:
+            held[element.parent] += held[element]
+    most, found = 0.8 * sum(len(b.text) for b in blocks), {None: Place()}
+    for element in reversed(outward):
+        found[element] = place_of(element, found[element.parent], held[element] > most)
+    return [found[block.element] for block in blocks]
+
+
+def features(block: Block, place: Place) -> tuple[float, ...]:
+    """What the text and the words around it tell: see START."""
     words = block.text.count(" ") + 1
     ends = block.text.count(". ") + block.text.endswith((".", "!", "?", "…", "”", '"'))
     return (1.0, min(np.log(len(block.text) + 1), 7.0), min(block.link_chars / len(block.text), 1.0),
-            min(6.0 * ends / words, 1.0), float(block.element.name in HEADINGS))
+            min(6.0 * ends / words, 1.0), float(block.element.name in HEADINGS), float(place.against), float(place.doubtful),
+            float(place.content))
+
+
+def leanings(blocks: list[Block], weights: np.ndarray) -> list[int]:
+    """How much each block leans to content: by elements, and by the classifier on its text and words."""
+    around = places(blocks)
+    told = np.array([features(*pair) for pair in zip(blocks, around)])
+    text = np.clip(told[:, :TEXT_WEIGHTS] @ weights[:TEXT_WEIGHTS], -LOOKS_LIMIT, LOOKS_LIMIT)
+    words = told[:, TEXT_WEIGHTS:] @ weights[TEXT_WEIGHTS:]
+    return [ELEMENTS[place.kind] + int(1000 * x) for place, x in zip(around, text + words)]
 
 
 def fit_text_classifier(pages: DataFrame, sample_pages: int = 2000, id_col: str = "page_id",
                         html_col: str = "html") -> np.ndarray:
-    """Weights of a logistic classifier for content, from text features alone.
+    """Weights of a logistic classifier for content, from texts and the words of the elements around them.
 
     Learns on blocks of about ``sample_pages`` pages, chosen by a hash of the id, that article,
-    navigation and similar elements label. The weights are held near START, which stands where
-    pages have no such elements.
+    navigation and similar elements label; blocks of articles within elements named after boilerplate are left out. The
+    weights are held near START, which stands where pages have no such elements.
     """
     share = sample_pages / max(pages.count(), 1)
     draw = F.pmod(F.xxhash64(F.lit("blocks"), id_col), F.lit(1 << 30)) / (1 << 30)
 
-    columns = ["f0", "f1", "f2", "f3", "f4", "label"]
+    columns = [*(f"f{i}" for i in range(len(START))), "label"]
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             total = {}
             for page in frame["html"]:
                 blocks = text_blocks(page)
-                for block, mark in zip(blocks, structures(blocks, text_looks(blocks, START)) if blocks else []):
-                    if mark in ("content", "boilerplate"):
-                        row = tuple(round(x, 1) for x in text_features(block)) + (float(mark == "content"),)
+                for block, place in zip(blocks, places(blocks)):
+                    if place.kind == "boilerplate" or place.kind == "content" and not (place.against or place.doubtful):
+                        row = tuple(round(x, 1) for x in features(block, place)) + (float(place.kind == "content"),)
                         total[row] = total.get(row, 0) + 1
             yield pd.DataFrame([(*row, n) for row, n in total.items()], columns=[*columns, "n"])
 
     seen = (pages.where(draw < share).select(F.col(html_col).alias("html"))
             .mapInPandas(count, ", ".join(f"{c} double" for c in columns) + ", n long")
             .groupBy(*columns).agg(F.sum("n").alias("n")).orderBy(*columns).toPandas())
-    weights, x, y = START.copy(), seen[columns[:5]].to_numpy(float), seen["label"].to_numpy(float)
+    weights, x, y = START.copy(), seen[columns[:-1]].to_numpy(float), seen["label"].to_numpy(float)
     per_class = seen.groupby("label")["n"].transform("sum").to_numpy(float)
     balance = seen["n"].to_numpy(float) / (2 * per_class)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-x @ weights))
         slope = x.T @ (balance * (chance - y)) + 0.05 * (weights - START)
-        curve = (x * (balance * chance * (1 - chance))[:, None]).T @ x + 0.05 * np.eye(5)
+        curve = (x * (balance * chance * (1 - chance))[:, None]).T @ x + 0.05 * np.eye(len(START))
         weights = weights - np.linalg.solve(curve, slope)
     return weights
 
@@ -170,37 +190,41 @@ def minimum_cut(leaning: list[int], edges: list[tuple[int, int, int]]) -> list[b
     """Label nodes true or false at the least total cost.
 
     ``leaning[i]`` above 0 is the cost of labelling node i false, below 0 that of labelling it
-    true; an edge (i, j, cost) costs if its ends differ. Flow is pushed along shortest paths
-    until none is left; what the source still reaches is true.
+    true; an edge (i, j, cost) costs if its ends differ. Each node above 0 pushes flow along shortest
+    paths to nodes below 0. What it still reaches once it finds no more is true, and no
+    later path can lead through there, so searches stay local.
     """
     spare = [dict() for _ in leaning]
     for i, j, cost in edges:
         spare[i][j] = spare[i].get(j, 0) + cost
         spare[j][i] = spare[j].get(i, 0) + cost
-    left = list(leaning)
-    while True:
-        came_from = {i: i for i, x in enumerate(left) if x > 0}
-        queue, goal = deque(came_from), None
-        while queue and goal is None:
-            i = queue.popleft()
-            for j, room in spare[i].items():
-                if room > 0 and j not in came_from:
-                    came_from[j] = i
-                    if left[j] < 0:
-                        goal = j
-                        break
-                    queue.append(j)
-        if goal is None:
-            return [i in came_from for i in range(len(left))]
-        path = [goal]
-        while came_from[path[-1]] != path[-1]:
-            path.append(came_from[path[-1]])
-        flow = min(left[path[-1]], -left[goal], *(spare[i][j] for j, i in zip(path, path[1:])))
-        for j, i in zip(path, path[1:]):
-            spare[i][j] -= flow
-            spare[j][i] += flow
-        left[path[-1]] -= flow
-        left[goal] += flow
+    left, true = list(leaning), [False] * len(leaning)
+    for start in range(len(left)):
+        while left[start] > 0 and not true[start]:
+            came_from, queue, goal = {start: start}, deque([start]), None
+            while queue and goal is None:
+                i = queue.popleft()
+                for j, room in spare[i].items():
+                    if room > 0 and j not in came_from and not true[j]:
+                        came_from[j] = i
+                        if left[j] < 0:
+                            goal = j
+                            break
+                        queue.append(j)
+            if goal is None:
+                for i in came_from:
+                    true[i] = True
+                break
+            path = [goal]
+            while path[-1] != start:
+                path.append(came_from[path[-1]])
+            flow = min(left[start], -left[goal], *(spare[i][j] for j, i in zip(path, path[1:])))
+            for j, i in zip(path, path[1:]):
+                spare[i][j] -= flow
+                spare[j][i] += flow
+            left[start] -= flow
+            left[goal] += flow
+    return true
 
 
 def main_text(page: str | None, weights: np.ndarray = START) -> str:
@@ -208,8 +232,6 @@ def main_text(page: str | None, weights: np.ndarray = START) -> str:
     blocks = text_blocks(page)
     if not blocks:
         return ""
-    looks = text_looks(blocks, weights)
-    leaning = [STRUCTURE[mark] + int(look) for mark, look in zip(structures(blocks, looks), looks)]
     edges, last_child = [], {}
     for i, block in enumerate(blocks):
         if i:
@@ -218,7 +240,7 @@ def main_text(page: str | None, weights: np.ndarray = START) -> str:
         if sibling is not None:
             edges.append((sibling, i, SIBLINGS))
         last_child[block.element.parent] = i
-    return " ".join(b.text for b, content in zip(blocks, minimum_cut(leaning, edges)) if content)
+    return " ".join(b.text for b, content in zip(blocks, minimum_cut(leanings(blocks, weights), edges)) if content)
 
 
 def _steps(a: Element, b: Element) -> int:
@@ -237,7 +259,7 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray = START, id_col: str
                       html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
     """One row (id, columns in ``keep``, text, n_chars) per page, from its whole HTML.
 
-    Classifier costs tie each block to content or boilerplate, neighbouring blocks and blocks of
+    Time and memory grow in proportion to a page. Classifier costs tie each block to content or boilerplate, neighbouring blocks and blocks of
     one element are tied to each other, and the minimum cut decides. A null page has an empty
     text. Repeated rows are treated each.
     """

@@ -6,15 +6,18 @@ import html
 import re
 from dataclasses import dataclass, field
 
+# Attributes of a tag. Each part ends at a bounded place or at the next tag, so that pages full of unclosed
+# tags and quotes are read in linear time.
+ATTRIBUTES = (r"(?:(?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+'|\"[^\"]{0,5000}+\"|'[^']{0,5000}+'){0,400}+|[^<>]*+)")
 # Comments, drawings closed by their own tag, elements whose content is never shown as text,
-# declarations, then tags with quoted or plain attributes.
+# declarations, then tags.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object|select)(?=[\s/>])[^>]*>"
+    rf"|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object|select)(?=[\s/>]){ATTRIBUTES}>"
     r".*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>",
+    r"|<[!?][^<>]*>"
+    rf"|<(?P<end>/?)(?P<name>[a-z][^\s/<>]*+)(?P<attributes>{ATTRIBUTES})>",
     re.IGNORECASE | re.DOTALL)
 HINT = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""",
                   re.IGNORECASE)
@@ -26,17 +29,21 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Opening one of these ends an open element of the listed kinds, up to the nearest container.
 ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
+# Elements nested deeper are siblings, as in browsers.
+DEEPEST = 200
 CONTAINERS = frozenset("ul ol dl table div section article aside nav main header footer body form blockquote".split())
 
 
 @dataclass(eq=False)
 class Element:
-    """An open element: its name, the words of its class, id and role, and its parent."""
+    """An open element: its name, the words of its class, id and role, its parent, and whether its
+    text belongs to a link."""
 
     name: str
     hints: str = ""
     parent: Element | None = None
     depth: int = 0
+    linked: bool = False
 
 
 @dataclass
@@ -76,7 +83,7 @@ def text_blocks(page: str | None) -> list[Block]:
         if text:
             text = html.unescape(text) if "&" in text else text
             run.parts.append(text)
-            if _inside(here, "a"):
+            if here.linked:
                 run.link_chars += len(text.strip())
 
     for token in TOKEN.finditer(page):
@@ -98,20 +105,13 @@ def text_blocks(page: str | None) -> list[Block]:
                 here = _ended_before(here, name)
             attributes = token["attributes"]
             hints = " ".join(filter(None, sum(HINT.findall(attributes), ()))) if "=" in attributes else ""
-            here = Element(name, hints, here, here.depth + 1)
+            above = here if here.depth < DEEPEST else here.parent
+            here = Element(name, hints, above, above.depth + 1, name == "a" or name in INLINE and above.linked)
     add(page[at:])
     close_run()
     return blocks
 
 
-def _inside(element: Element | None, name: str) -> bool:
-    while element and element.name in INLINE:
-        if element.name == name:
-            return True
-        element = element.parent
-    return False
-
-
 def _closed(here: Element, name: str) -> Element:
     """Where an end tag leads: to the parent of the nearest open element of that name."""
     element = here

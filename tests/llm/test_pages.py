@@ -1,8 +1,9 @@
 import re
+import time
 
 import pytest
 
-from starfold.llm.main_text import extract_main_text, fit_text_classifier, main_text, minimum_cut
+from starfold.llm.main_text import START, extract_main_text, fit_text_classifier, leanings, main_text, minimum_cut
 from starfold.llm.markup import text_blocks
 from starfold.llm.web_records import build_derivatives, digest, read_headers
 
@@ -36,15 +37,40 @@ PAGES = [
     ("<body><form id=page><div class=menu><a href=a>One</a></div><div><p>" + LONG + "</p><p>" + LONG + "</p></div></form></body>",
      f"{LONG} {LONG}"),
     ("<div><p>A short post.</p></div><div class=comments><p>" + LONG + "</p></div>", "A short post."),
+    ("<article><p>A</p><section class='related-work'><p>" + LONG + "</p></section><div id='privacy-law'><p>Law.</p></div>"
+     "<div class=related-posts><p>" + LONG + "</p></div></article>", f"A {LONG} Law."),
     (None, ""), ("", ""), ("<p", ""), ("<nav>Menu</nav>", ""),
 ]
 
+# Made-up pages without an article element, in which a block by itself would get the other label.
+CUT_PAGES = [
+    ("<div><p>" + LONG + "</p><p><a href=a>See</a> this one</p><p>" + LONG + "</p></div>", f"{LONG} See this one {LONG}"),
+    ("<div><a href=a>One</a></div><p>News for all.</p><nav>Two</nav><div><p>" + LONG + "</p></div>", LONG),
+]
+
 
 @pytest.mark.parametrize("page, text", PAGES)
 def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", CUT_PAGES)
+def test_cut_overrules_single_blocks(page, text):
+    blocks = text_blocks(page)
+    alone = " ".join(b.text for b, leaning in zip(blocks, leanings(blocks, START)) if leaning > 0)
+    assert main_text(page) == text != alone
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<a '\"", "<script ", "<i>x", "<div>x", "<div>x</p>", "<x-y>", "<b><div><i></b>", "<p>x", "<!",
+                                  "<a href='<'>x"])
+def test_odd_markup_takes_linear_time(part):
+    """A megabyte of unclosed or nested tags, and a long page of articles between menus."""
+    start = time.process_time()
+    text_blocks(part * (1_000_000 // len(part)))
+    main_text(f"{part}<p>{LONG}</p><nav>One</nav>" * 5000)
+    assert time.process_time() - start < 20
+
+
 def test_articles_come_back_whole(spark, sf001):
     """The pages keep their text in an article element, so tags removed there give the text."""
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
@@ -89,7 +115,7 @@ def test_odd_pages(spark):
                                   "page_id long, html string, url string, n_chars int")
     got = sorted((r.page_id, r.n_chars) for r in extract_main_text(pages, keep=["url"]).collect())
     assert got == [(1, 0), (2, 0), (2, 3 * 32 + 2)]
-    assert len(fit_text_classifier(pages.limit(0))) == 5
+    assert list(fit_text_classifier(pages.limit(0))) == list(START)
 
 
 def response(record_id, http, payload):
