@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.llm import (exact_copies, languages, main_text, near_copies, packed_minhash, source_mixing, token_packing,
-                          tokens, vector_search, whitening, word_runs)
+from starfold.llm import (exact_copies, languages, main_text, near_copies, packed_minhash, payloads, revisions, source_mixing,
+                          token_packing, tokens, vector_search, whitening, word_runs)
 
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
 MIX_SHARE = 1.5
@@ -105,3 +105,13 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document, by word 4-grams that ignore the case of A to Z."""
     return packed_minhash.near_duplicate_components(documents(spark, tables_dir))
+
+
+def response_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decoded body of every stored web response, or why there is none."""
+    return payloads.restore_bodies(spark.read.parquet(f"{tables_dir}/response_records.parquet"))
+
+
+def revision_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full text of every document revision."""
+    return revisions.rebuild_texts(spark.read.parquet(f"{tables_dir}/document_revisions.parquet"))

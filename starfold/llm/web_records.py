@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm.markup import text_blocks
+from starfold.llm.payloads import decode_payload
 
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 # Response headers that the metadata record repeats.
@@ -20,19 +21,23 @@ SOURCE_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Paylo
                   "WARC-Warcinfo-ID")
 
 
-def read_headers(head: bytes) -> dict[str, str]:
-    """Named fields of a WARC or HTTP head; names keep their case, continued lines are joined."""
-    fields: dict[str, str] = {}
-    name = None
+def read_headers(head: bytes) -> list[tuple[str, str]]:
+    """Named fields of a WARC or HTTP head in order; names keep their case, continued lines are joined."""
+    fields: list[tuple[str, str]] = []
     for line in head.decode("utf-8", "replace").split("\r\n")[1:]:
-        if line[:1] in (" ", "\t") and name:
-            fields[name] += " " + line.strip()
+        if line[:1] in (" ", "\t") and fields:
+            fields[-1] = (fields[-1][0], f"{fields[-1][1]} {line.strip()}")
         elif ":" in line:
             name, value = line.split(":", 1)
-            fields[name] = value.strip()
+            fields.append((name.strip(), value.strip()))
     return fields
 
 
+def values_of(fields: list[tuple[str, str]], name: str) -> list[str]:
+    """All values of a field, whatever the case of its name."""
+    return [value for other, value in fields if other.lower() == name.lower()]
+
+
 def write_record(headers: dict[str, str], block: bytes) -> bytes:
     lines = ["WARC/1.0", *(f"{k}: {v}" for k, v in headers.items()), f"Content-Length: {len(block)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -60,29 +65,34 @@ def derive(record: bytes) -> list[tuple[str, str, str, bytes]]:
     """Metadata and conversion record (type, id, refers-to, bytes) of one response record.
 
     Ids follow from the response's id, so reruns write the same. Both refer to the response and,
-    as concurrent records, to each other.
+    as concurrent records, to each other. Chunked transfer and compression are undone before the text is taken; a
+    payload that can't be decoded gives an empty text, and the metadata says so.
     """
     head, _, rest = record.partition(b"\r\n\r\n")
-    source = read_headers(head)
+    fields = read_headers(head)
+    source = {name: values[0] for name in ("WARC-Type", "WARC-Record-ID", "Content-Length", *SOURCE_HEADERS)
+              if (values := values_of(fields, name))}
     refers_to = source.get("WARC-Record-ID")
-    if source.get("WARC-Type") != "response" or not refers_to:
+    if source.get("WARC-Type", "").lower() != "response" or not refers_to:
         return []
     length = source.get("Content-Length", "")
     block = rest[:int(length)] if length.isdigit() else rest.removesuffix(b"\r\n\r\n")
     http_head, _, payload = block.partition(b"\r\n\r\n")
     http = read_headers(http_head)
-    content_type = next((v for k, v in http.items() if k.lower() == "content-type"), "")
+    codings = ",".join(values_of(http, "content-encoding") + values_of(http, "transfer-encoding")).lower().split(",")
+    body = decode_payload(payload, [name.strip() for name in codings if name.strip()])
+    content_type = next(iter(values_of(http, "content-type")), "")
 
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {refers_to}')}>"
            for kind in ("metadata", "conversion")}
-    text = plain_text(payload, content_type).encode()
-    status = http_head.split(b"\r\n", 1)[0].decode("latin-1")
+    text = plain_text(body or b"", content_type).encode()
     kept = {k: source[k] for k in ("WARC-Target-URI", "WARC-Date") if k in source}
-    notes = {**{f"source-{k}": source[k] for k in SOURCE_HEADERS if k in source}, "http-status-line": status,
-             **{f"http-{k}": v for k, v in http.items()}, "conversion-digest": digest(text)}
-    body = "".join(f"{k}: {v}\r\n" for k, v in notes.items()).encode()
+    notes = [*((f"source-{k}", source[k]) for k in SOURCE_HEADERS if k in source),
+             ("http-status-line", http_head.split(b"\r\n", 1)[0].decode("latin-1")), *((f"http-{k}", v) for k, v in http),
+             *([("conversion-problem", "payload can't be decoded")] if body is None else []), ("conversion-digest", digest(text))]
+    told = "".join(f"{k}: {v}\r\n" for k, v in notes).encode()
     made = []
-    for kind, other, mime, content in (("metadata", "conversion", "application/warc-fields", body),
+    for kind, other, mime, content in (("metadata", "conversion", "application/warc-fields", told),
                                        ("conversion", "metadata", "text/plain; charset=utf-8", text)):
         headers = {"WARC-Type": kind, "WARC-Record-ID": ids[kind], "WARC-Refers-To": refers_to,
                    "WARC-Concurrent-To": ids[other], **kept, "WARC-Block-Digest": digest(content), "Content-Type": mime}

@@ -1,3 +1,4 @@
+import gzip
 import re
 import time
 
@@ -5,7 +6,7 @@ import pytest
 
 from starfold.llm.main_text import START, extract_main_text, fit_text_classifier, leanings, main_text, minimum_cut
 from starfold.llm.markup import text_blocks
-from starfold.llm.web_records import build_derivatives, digest, read_headers
+from starfold.llm.web_records import build_derivatives, derive, digest, read_headers
 
 LONG = "This made-up paragraph is long enough to look like prose, and it ends with a full stop. It has two sentences."
 
@@ -135,7 +136,7 @@ def test_derivatives_link_to_their_response(spark):
     by_type = {r.warc_type: r for r in made if r.page_id == 1}
     for r in by_type.values():
         head, _, rest = bytes(r.record).partition(b"\r\n\r\n")
-        fields, block = read_headers(head), rest[:-4]
+        fields, block = dict(read_headers(head)), rest[:-4]
         assert fields["WARC-Refers-To"] == r.refers_to == "<urn:a>"
         assert int(fields["Content-Length"]) == len(block)
         assert fields["WARC-Block-Digest"] == digest(block)
@@ -146,3 +147,18 @@ def test_derivatives_link_to_their_response(spark):
         else:
             assert f"source-WARC-Payload-Digest: {digest(page)}" in block.decode()
             assert "http-X-A: b" in block.decode()
+
+
+@pytest.mark.parametrize("payload, codings", [
+    (b"4;x=1\r\n<p>c\r\n9\r\naf\xc3\xa9</p> \r\n0\r\nT: 1\r\n\r\n", "Transfer-Encoding: Chunked"),
+    (gzip.compress("<p>café</p> ".encode()), "content-encoding: GZIP\r\nX: y"),
+    (b"nothing packed", "Content-Encoding: gzip")])
+def test_archives_as_sent(payload, codings):
+    """Field names in any case, repeated headers, chunks and compression; the last payload was never packed."""
+    record = response("<urn:a>", f"HTTP/1.1 200 OK\r\nSet-Cookie: a\r\nset-cookie: b\r\n{codings}", payload)
+    lower = record.replace(b"WARC-Type", b"warc-type").replace(b"WARC-Record-ID", b"Warc-Record-Id").replace(b"Content-Length", b"content-length")
+    (_, _, _, metadata), (_, _, _, conversion) = derive(lower)
+    assert b"http-Set-Cookie: a\r\nhttp-set-cookie: b\r\n" in metadata
+    text = conversion.partition(b"\r\n\r\n")[2][:-4].decode()
+    assert text == ("" if payload == b"nothing packed" else "café")
+    assert (b"conversion-problem" in metadata) == (text == "")
