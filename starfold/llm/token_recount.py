@@ -35,6 +35,17 @@ class PreTokenCounter:
         return np.array([[len(w) for w in words], [known[w] for w in words]], "<u4").reshape(2, -1)
 
 
+def packed_leaves(leaves: np.ndarray) -> bytes:
+    """Leaves in the narrowest type that holds them: its width in bytes, then all character counts, then all
+    token counts."""
+    width = next(w for w in (1, 2, 4) if int(leaves.max(initial=0)) < 1 << 8 * w)
+    return bytes([width]) + leaves.astype(f"<u{width}").tobytes()
+
+
+def unpacked_leaves(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"<u{packed[0]}", offset=1).reshape(2, -1)
+
+
 class CountTree:
     """Segment tree over a text's pre-tokens with sums of characters and tokens.
 
@@ -121,13 +132,13 @@ def apply_edit(tree: CountTree, counter: PreTokenCounter, text: str, start: int,
 
 
 def count_trees(ranks: Broadcast, text: Column) -> Column:
-    """Binary column with the leaves of a text's tree: all character counts, then all token counts,
-    as little-endian 32-bit integers. The sums above them follow from these."""
+    """Binary column with the leaves of a text's tree, as ``packed_leaves`` writes them. The sums above them follow
+    from these."""
     @F.pandas_udf("binary")
     def build(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = PreTokenCounter(encoding_of(ranks.value))
         for texts in in_slices(batches):
-            yield pd.Series([counter.leaves(text or "").tobytes() for text in texts], dtype=object)
+            yield pd.Series([packed_leaves(counter.leaves(text or "")) for text in texts], dtype=object)
 
     return build(text)
 
@@ -154,12 +165,12 @@ def recount_edited(docs: DataFrame, ranks: Broadcast, id_col: str = "doc_id", te
             rows = []
             for doc, text, leaves, edits in zip(batch["id"], batch["text"], batch["tree"], batch["edits"]):
                 text, encoded = text or "", 0
-                tree = CountTree(counter.leaves(text) if leaves is None else np.frombuffer(leaves, "<u4").reshape(2, -1))
+                tree = CountTree(counter.leaves(text) if leaves is None else unpacked_leaves(leaves))
                 before = tree.tokens
                 for edit in edits if edits is not None else ():
                     text, chars = apply_edit(tree, counter, text, edit["start"], edit["stop"], edit["insert"])
                     encoded += chars
-                changed = (text, tree.leaves().tobytes()) if with_texts else ()
+                changed = (text, packed_leaves(tree.leaves())) if with_texts else ()
                 rows.append((doc, before, tree.tokens, encoded, *changed))
             yield pd.DataFrame(rows, columns=columns)
 
