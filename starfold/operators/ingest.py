@@ -146,6 +146,14 @@ def choose_responses(candidates: DataFrame, by: tuple[str, ...] = ()) -> DataFra
                     outcome.alias("outcome"))
 
 
+def _as_written(body: Column, field: str, value: Column) -> Column:
+    """A number as the body writes it, such as 1.50, which Spark's parser turns into 1.5; other values unchanged."""
+    written = F.regexp_extract(body, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    # The parser leaves whole numbers as they are, so most bodies need no search.
+    shortened = value.rlike(r"^-?[0-9]+(\.[0-9]+(E-?[0-9]+)?|E-?[0-9]+)$") & (written != value)
+    return F.when(shortened & (written.try_cast("double") == value.try_cast("double")), written).otherwise(value)
+
+
 def parse_payload_columns(body: Column) -> dict[str, Column]:
     """The twelve staging columns of a JSON body by exact field name, plus the raw text of
     ``num`` (to tell a missing num from one of the wrong type) and the unknown fields.
@@ -159,8 +167,9 @@ def parse_payload_columns(body: Column) -> dict[str, Column]:
     known = F.array(*[F.lit(c) for c in STAGED_COLUMNS])
     cols = {"num": integer.getField("num")}
     for c in TEXT_FIELDS:
-        cols[c] = text.getField(c)
-    cols["_num_text"] = text.getField("num")
+        cols[c] = _as_written(body, c, text.getField(c))
+    # A null num is there, though it is no integer.
+    cols["_num_text"] = F.coalesce(text.getField("num"), F.when(F.array_contains(F.json_object_keys(body), "num"), "null"))
     cols["unknown_fields"] = F.array_sort(F.array_except(F.json_object_keys(body), known))
     return cols
 

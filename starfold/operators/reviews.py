@@ -192,6 +192,19 @@ def reward_restatement(reviews: DataFrame) -> DataFrame:
     return known.withColumn("change", (F.col("reward_total") - F.lag("reward_total").over(order)).cast("decimal(18,2)"))
 
 
+def append_to_buckets(rows: DataFrame, table: str, path: str, buckets: int = 64) -> None:
+    """Append landed reviews to a catalog table with files at ``path``, stored in buckets of the review id."""
+    (rows.select(*REVIEW_COLUMNS).repartition(buckets, "review_id").write.mode("append").format("parquet").option("path", path)
+     .bucketBy(buckets, "review_id").sortBy("review_id").saveAsTable(table))
+
+
+def newest_in_buckets(landed: DataFrame) -> DataFrame:
+    """The latest reviews of a table stored by :func:`append_to_buckets`: all landings of a review lie in one bucket, so
+    nothing is shuffled."""
+    newest = landed.groupBy("review_id").agg(F.max(landing_order()).alias("_latest"))
+    return newest.select("review_id", *[F.col(f"_latest.{c}").alias(c) for c in REVIEW_COLUMNS[1:]])
+
+
 KNOWN_REVIEW_SCHEMA = "review_id bigint, landed_on date, state struct<a:bigint,b:bigint>"
 
 

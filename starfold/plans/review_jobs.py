@@ -7,6 +7,7 @@ Each ``*_SQL`` constant states the same result as plain SQL over the landed tabl
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -343,3 +344,17 @@ SELECT landed_on, CAST(sum(n) AS BIGINT) AS landed_rows, count(*) FILTER (WHERE
        count(*) FILTER (WHERE nth > 1 AND before IS DISTINCT FROM state) AS changed_reviews,
        count(*) FILTER (WHERE nth > 1 AND before IS NOT DISTINCT FROM state) AS resent_reviews
 FROM steps GROUP BY landed_on"""
+
+
+def review_bucket_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2024, 1, 1), buckets: int = 64,
+                         table: str | None = None) -> DataFrame:
+    """Land reviews in a table kept in buckets, first those before ``cutoff``, then the rest, and return the newest
+    version of each without a shuffle."""
+    table, path = table or f"landed_reviews_{uuid.uuid4().hex}", new_work_path(spark, "landed-reviews")
+    landed, cut = Tables(spark, root).comic_reviews, F.lit(cutoff).cast("timestamp_ntz")
+    reviews.append_to_buckets(landed.where(F.col("loaded_at") < cut), table, path, buckets)
+    reviews.append_to_buckets(landed.where(F.col("loaded_at") >= cut), table, path, buckets)
+    return reviews.newest_in_buckets(spark.table(table))
+
+
+REVIEW_BUCKET_UPSERT_SQL = f"WITH {LATEST_REVIEWS_CTE} SELECT * EXCLUDE (versions) FROM latest"

@@ -103,3 +103,13 @@ def test_every_extracted_key_is_staged_or_rejected(spark, data_root, scratch):
         assert joined.where((F.col("outcome") != "ok") & (F.col("reason") != F.col("outcome"))).count() == 0
         assert joined.where((F.col("outcome") == "ok") & ~F.col("reason").isin("contract", "duplicate_key")).count() == 0
         assert joined.where(~F.col("status").eqNullSafe(F.col("s"))).count() == 0
+
+
+def test_numbers_keep_their_text(spark):
+    """Numbers outside quotes stay as written; a null num breaks the type rule."""
+    bodies = ['{"num": 1, "title": 1.50, "alt": "1.5", "news": 2e3, "year": 2020, "extra_parts": {"x": 1.50}}', '{"num": null}', "{}"]
+    rows = spark.createDataFrame([(i, 1, i, "u", 200, body, None, None) for i, body in enumerate(bodies)], SCHEMAS["api_responses"])
+    first = ingest.payload_parse(rows).where("response_id = 0").first()
+    assert (first.title, first.alt, first.news, first.year) == ("1.50", "1.5", "2e3", "2020")
+    broken = {(r.response_id, r.rule) for r in ingest.staging_contract_check(rows).where("column_name = 'num'").collect()}
+    assert broken == {(1, "type"), (2, "not_null")}

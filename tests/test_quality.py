@@ -1,6 +1,9 @@
 import datetime as dt
+from decimal import Decimal
 
 from starfold.operators import quality
+from starfold.sources.tables import SCHEMAS
+from tests.helpers import rows_of
 
 T = [dt.datetime(2024, 1, d, 6, 0, 0, 500000) for d in range(1, 6)]
 
@@ -103,3 +106,40 @@ def test_newest_landing_spans_equal_one_reduction_per_run(spark, data_root):
         want = latest_reviews(reviews.where(F.col("loaded_at") <= F.lit(t)), with_versions=False)
         got = newest_as_of_run(spans, i)
         assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect())), i
+
+
+def test_changed_reviews_give_the_ledger_of_a_full_run(spark, sf001):
+    """Only reviews landed since the last run are read, and the issues are those of a run over all."""
+    from starfold.plans import quality_jobs as jobs
+
+    rules = [s["rule_id"] for s in jobs.single_review_rules(jobs.Tables(spark, sf001).dq_rules)]
+    since = dt.datetime(2021, 1, 1)
+    before = jobs.quality_run(spark, sf001, since, rule_ids=rules)
+    whole = jobs.quality_run(spark, sf001, ledger=before, rule_ids=rules)
+    assert rules and rows_of(jobs.quality_run_changes(spark, sf001, since=since, ledger=before)) == rows_of(whole)
+    assert whole.where("is_corrected").count() > 0 and whole.count() > before.count()
+
+
+def small_warehouse(spark, root):
+    """Three reviews, one corrected between two full reloads, and a rule on missing amounts."""
+    runs = [(1, dt.datetime(2024, 1, 1, 6), "1"), (2, dt.datetime(2024, 1, 2, 6), "0"), (3, dt.datetime(2024, 1, 3, 6), "1")]
+    review = (1, 1, 1, dt.date(2023, 1, 1), Decimal(5), None, None, True)
+    landed = [(7, *review, None, dt.datetime(2023, 1, 2)), (7, *review, Decimal(3), dt.datetime(2024, 1, 2)),
+              (8, *review, None, dt.datetime(2023, 1, 2)), (9, *review, None, dt.datetime(2024, 1, 2))]
+    rule = ("R1", "no amount", None, "SELECT CAST(review_id AS STRING) AS object_id, 'no amount' AS message FROM review_facts "
+            "WHERE is_reward AND reward_amount IS NULL", "SELECT * FROM review_facts WHERE is_reward", "review", "Active", None, None, None, None)
+    for name, rows in {"trigger_runs": runs, "comic_reviews": landed, "dq_rules": [rule], "comic_batches": []}.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_rule_reports_by_hand(spark, scratch):
+    from starfold.plans import quality_jobs as jobs
+
+    root = small_warehouse(spark, scratch)
+    first, second = dt.datetime(2024, 1, 1, 6), dt.datetime(2024, 1, 3, 6)
+    assert sorted(map(tuple, jobs.rule_findings(spark, root, first).collect())) == [("R1", "7", "no amount"), ("R1", "8", "no amount")]
+    assert [tuple(r) for r in jobs.rule_failure_rates(spark, root, second).collect()] == [("R1", 2, 3, 2 / 3)]
+    assert [tuple(r) for r in jobs.issue_backlog_by_rule(spark, root).collect()] == [("R1", 2, 1, 0, second)]
+    assert sorted(map(tuple, jobs.issue_trend_by_run(spark, root).collect())) == [
+        (first, "R1", 2, 2, 0, 0, 2), (second, "R1", 2, 1, 1, 0, 2)]
