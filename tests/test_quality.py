@@ -117,7 +117,17 @@ def test_changed_reviews_give_the_ledger_of_a_full_run(spark, sf001):
     before = jobs.quality_run(spark, sf001, since, rule_ids=rules)
     whole = jobs.quality_run(spark, sf001, ledger=before, rule_ids=rules)
     assert rules and rows_of(jobs.quality_run_changes(spark, sf001, since=since, ledger=before)) == rows_of(whole)
-    assert whole.where("is_corrected").count() > 0 and whole.count() > before.count()
+    assert whole.count() > before.count()
+
+
+def test_changed_reviews_open_and_correct_issues(spark, scratch):
+    """Review 7 is corrected after the first run, 8 stays as it was, and 9 is new."""
+    from starfold.plans import quality_jobs as jobs
+
+    root = small_warehouse(spark, scratch)
+    first, second = dt.datetime(2024, 1, 1, 6), dt.datetime(2024, 1, 3, 6)
+    rows = {r.object_id: (r.is_active, r.executed_at, r.corrected_at) for r in jobs.quality_run_changes(spark, root, second, first).collect()}
+    assert rows == {"7": (False, first, second), "8": (True, second, None), "9": (True, second, None)}
 
 
 def small_warehouse(spark, root):
