@@ -210,13 +210,18 @@ KNOWN_REVIEW_SCHEMA = "review_id bigint, landed_on date, state struct<a:bigint,b
 
 def landed_states(reviews: DataFrame) -> DataFrame:
     """Per review and day on which it landed: two hashes of the values of its newest landing that day, and the
-    number of rows."""
+    number of rows.
+
+    Landings with equal times are told apart as in :func:`landing_order`, but by hash where only their comments
+    differ, so comments aren't shuffled.
+    """
     # Hashing skips nulls, so the places of nulls are hashed too.
     values = [*CORRECTABLE_COLUMNS, F.concat(*[F.col(c).isNull().cast("string") for c in CORRECTABLE_COLUMNS])]
     state = F.struct(F.xxhash64(F.lit(1), *values).alias("a"), F.xxhash64(F.lit(2), *values).alias("b"))
-    rows = reviews.select("review_id", "loaded_at", F.to_date("loaded_at").alias("landed_on"), state.alias("state"))
+    rows = reviews.select("review_id", F.to_date("loaded_at").alias("landed_on"), landing_order(with_comments=False).alias("order"),
+                          state.alias("state"))
     return (rows.repartition("review_id").groupBy("review_id", "landed_on")
-            .agg(F.max_by("state", F.struct("loaded_at", "state")).alias("state"), F.count("*").alias("landed_rows")))
+            .agg(F.max_by("state", F.struct("order", "state")).alias("state"), F.count("*").alias("landed_rows")))
 
 
 def audit_landings(states: DataFrame, known: DataFrame) -> DataFrame:

@@ -336,7 +336,7 @@ def review_landing_audit(spark: SparkSession, root: str, known: DataFrame | None
 _VALUES_OF_LANDING = ", ".join(reviews.CORRECTABLE_COLUMNS)
 REVIEW_LANDING_AUDIT_SQL = f"""WITH days AS (
   SELECT review_id, CAST(loaded_at AS DATE) AS landed_on, count(*) AS n,
-         arg_max(ROW({_VALUES_OF_LANDING}), loaded_at) AS state
+         first(ROW({_VALUES_OF_LANDING}) ORDER BY {NEWEST_LANDING_FIRST}) AS state
   FROM comic_reviews GROUP BY ALL),
 steps AS (SELECT *, lag(state) OVER w AS before, row_number() OVER w AS nth
           FROM days WINDOW w AS (PARTITION BY review_id ORDER BY landed_on))
