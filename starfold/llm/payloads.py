@@ -64,7 +64,8 @@ def payload_digest(payload: Column) -> Column:
     """
     sha = F.sha1(payload)
     digits = [F.lpad(F.conv(F.substring(sha, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31)]
-    return F.concat(F.lit("sha1:"), F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"))
+    return F.concat(F.lit("sha1:"), F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV",
+                                                "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"))
 
 
 def header_values(headers: Column, name: str) -> Column:
@@ -88,7 +89,8 @@ def with_payloads(records: DataFrame) -> DataFrame:
                     F.concat(F.lit("sha1:"), F.upper(F.substring("payload_digest", 6, 32))))
     rows = records.withColumn("named", digest)
     asked = rows.where("payload IS NULL AND named IS NOT NULL").select("named").distinct()
-    held = (records.where("payload IS NOT NULL").select(payload_digest(F.col("payload")).alias("named"), F.col("payload").alias("elsewhere"))
+    held = (records.where("payload IS NOT NULL")
+            .select(payload_digest(F.col("payload")).alias("named"), F.col("payload").alias("elsewhere"))
             .join(asked, "named", "left_semi").groupBy("named").agg(F.first("elsewhere").alias("elsewhere")))
     missing = rows.where("payload IS NULL").join(held, "named", "left").withColumnRenamed("elsewhere", "found")
     return rows.where("payload IS NOT NULL").withColumn("found", F.col("payload")).unionByName(missing)
@@ -111,11 +113,12 @@ def restore_bodies(records: DataFrame) -> DataFrame:
     rows = with_payloads(records)
     wrong = F.coalesce(F.col("payload").isNotNull() & (F.col("named") != payload_digest(F.col("payload"))), F.lit(False))
     kind = F.get(header_values(F.col("headers"), "content-type"), F.lit(0))
-    decoded = rows.withColumn("wrong", wrong).withColumn("body", decode(F.when(~F.col("wrong"), F.col("found")), codings_of(F.col("headers"))))
+    body = decode(F.when(~F.col("wrong"), F.col("found")), codings_of(F.col("headers")))
+    decoded = rows.withColumn("wrong", wrong).withColumn("body", body)
     outcome = (F.when(F.col("found").isNull(), "missing").when(F.col("wrong"), "bad_digest")
                .when(F.col("body").isNull(), "bad_coding").otherwise("ok"))
-    return decoded.select("record_id", "url", "status", F.lower(F.btrim(F.substring_index(kind, ";", 1), F.lit(BLANKS))).alias("media_type"),
-                          outcome.alias("outcome"), "body")
+    media_type = F.lower(F.btrim(F.substring_index(kind, ";", 1), F.lit(BLANKS)))
+    return decoded.select("record_id", "url", "status", media_type.alias("media_type"), outcome.alias("outcome"), "body")
 
 
 def as_warc_responses(records: DataFrame) -> DataFrame:
@@ -125,11 +128,14 @@ def as_warc_responses(records: DataFrame) -> DataFrame:
     """
     crlf, blank = F.lit("\r\n"), F.lit("")
     payload = F.coalesce("found", F.lit(b""))
-    sent = F.array_join(F.transform("headers", lambda h: F.concat(F.coalesce(h["name"], blank), F.lit(": "), F.coalesce(h["value"], blank), crlf)), "")
-    http = F.concat(F.lit("HTTP/1.1 "), F.coalesce(F.col("status").cast("string"), F.lit("000")), crlf, F.coalesce(sent, blank), crlf)
+    sent = F.array_join(F.transform("headers", lambda h: F.concat(
+        F.coalesce(h["name"], blank), F.lit(": "), F.coalesce(h["value"], blank), crlf)), "")
+    status = F.coalesce(F.col("status").cast("string"), F.lit("000"))
+    http = F.concat(F.lit("HTTP/1.1 "), status, crlf, F.coalesce(sent, blank), crlf)
     block = F.concat(F.encode(http, "UTF-8"), payload)
-    head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:response:"), F.col("record_id").cast("string"),
-                    F.lit(">\r\nWARC-Date: "), F.date_format("stored_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit("\r\nWARC-Target-URI: "), F.col("url"),
+    head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:response:"),
+                    F.col("record_id").cast("string"), F.lit(">\r\nWARC-Date: "),
+                    F.date_format("stored_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit("\r\nWARC-Target-URI: "), F.col("url"),
                     F.lit("\r\nWARC-Payload-Digest: "), payload_digest(payload), F.lit("\r\nContent-Length: "),
                     F.octet_length(block).cast("string"), F.lit("\r\n\r\n"))
     return with_payloads(records).select("record_id", F.concat(F.encode(head, "UTF-8"), block, F.lit(b"\r\n\r\n")).alias("record"))

@@ -30,19 +30,19 @@ def with_origins(revisions: DataFrame) -> DataFrame:
     Each round doubles how far back every revision has looked, so a chain of n takes log n rounds. Revisions that
     lead to no full text, in a circle or to a missing one, have no row.
     """
-    full = revisions.where("text IS NOT NULL").select("revision_id", F.col("revision_id").alias("origin"), F.lit(0).alias("depth"),
-                                                     F.lit(True).alias("found"))
-    parents = revisions.select(F.col("revision_id").alias("origin"), F.col("doc_id").alias("parent_doc"), F.col("text").isNotNull().alias("found"))
-    steps = (revisions.where("text IS NULL").select("revision_id", "doc_id", F.col("parent_id").alias("origin")).join(parents, "origin")
-             .where("doc_id = parent_doc").select("revision_id", "origin", F.lit(1).alias("depth"), "found"))
+    full = revisions.where("text IS NOT NULL").select(
+        "revision_id", F.col("revision_id").alias("origin"), F.lit(0).alias("depth"), F.lit(True).alias("found"))
+    parents = revisions.select(F.col("revision_id").alias("origin"), F.col("doc_id").alias("parent_doc"),
+                               F.col("text").isNotNull().alias("found"))
+    steps = (revisions.where("text IS NULL").select("revision_id", "doc_id", F.col("parent_id").alias("origin"))
+             .join(parents, "origin").where("doc_id = parent_doc").select("revision_id", "origin", F.lit(1).alias("depth"), "found"))
     steps = stored(steps, "revision-steps")
     for _ in range(math.ceil(math.log2(steps.count() + 1)) + 1):
         if steps.where("NOT found").isEmpty():
             break
-        further = steps.select(F.col("revision_id").alias("origin"), F.col("origin").alias("next"), F.col("depth").alias("more"),
-                               F.col("found").alias("next_found"))
-        moved = steps.where("NOT found").join(further, "origin").select(
-            "revision_id", F.col("next").alias("origin"), (F.col("depth") + F.col("more")).alias("depth"), F.col("next_found").alias("found"))
+        further = steps.toDF("origin", "next", "more", "next_found")
+        moved = (steps.where("NOT found").join(further, "origin").withColumn("depth", F.col("depth") + F.col("more"))
+                 .select("revision_id", "next", "depth", "next_found").toDF(*steps.columns))
         steps = stored(steps.where("found").unionByName(moved), "revision-steps")
     return full.unionByName(steps.where("found")).drop("found")
 
@@ -75,10 +75,12 @@ def rebuild_texts(revisions: DataFrame) -> DataFrame:
                 rows.append((row.revision_id, row.doc_id, text, problem))
             yield pd.DataFrame(rows, columns=["revision_id", "doc_id", "full_text", "problem"])
 
-    whole = F.forall("edits", lambda e: F.coalesce((e["start"] >= 0) & (e["removed"] >= 0) & e["inserted"].isNotNull(), F.lit(False)))
+    whole = F.forall("edits", lambda e: F.coalesce(
+        (e["start"] >= 0) & (e["removed"] >= 0) & e["inserted"].isNotNull(), F.lit(False)))
     origins = stored(with_origins(revisions), "revision-origins")
-    ordered = (revisions.join(origins, "revision_id").select("revision_id", "doc_id", F.coalesce("parent_id", F.lit(-1)).alias("parent_id"),
-                                                            "origin", "depth", "text", F.when(whole, F.col("edits")).alias("edits"))
+    ordered = (revisions.join(origins, "revision_id")
+               .select("revision_id", "doc_id", F.coalesce("parent_id", F.lit(-1)).alias("parent_id"), "origin", "depth", "text",
+                       F.when(whole, F.col("edits")).alias("edits"))
                .repartition("origin").sortWithinPartitions("origin", "depth"))
     lost = revisions.join(origins, "revision_id", "left_anti").select(
         "revision_id", "doc_id", F.lit(None).cast("string").alias("full_text"), F.lit("no_parent").alias("problem"))
