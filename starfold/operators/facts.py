@@ -237,8 +237,9 @@ def versions_at(rows: DataFrame, history: DataFrame, at_column: str = "loaded_at
         return F.size(F.filter(bounds, lambda bound: bound <= at))
 
     since, until = (F.unix_micros(F.col(c).cast("timestamp")) for c in ("valid_from", "valid_to"))
-    versions = history.select(F.col("comic_id").alias("comic_num"), F.explode(F.sequence(slice_of(since), slice_of(until - 1))).alias("slice"),
-                              since.alias("at"), F.struct("valid_from", "valid_to").alias("version"))
+    spanned = F.sequence(slice_of(since), slice_of(until - 1))
+    versions = history.select(F.col("comic_id").alias("comic_num"), F.explode(spanned).alias("slice"), since.alias("at"),
+                              F.struct("valid_from", "valid_to").alias("version"))
     events = rows.select("comic_num", slice_of(micros).alias("slice"), micros.alias("at"), F.struct("*").alias("row"))
     together = versions.unionByName(events, allowMissingColumns=True)
     # A version counts for rows of its own first moment.

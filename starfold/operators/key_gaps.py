@@ -69,7 +69,8 @@ def failing_ranges(responses: DataFrame, planned: DataFrame) -> DataFrame:
     key = ["entity_id", "since", "first_lo", "key"]
     usable = F.coalesce((F.col("status") == 200) & is_json_object(F.col("body")), F.lit(False))
     seen = fetched.groupBy(*key, "bucket").agg(
-        F.max(usable).alias("usable"), F.max_by(F.coalesce("status", F.lit(0)), F.struct("fetched_at", "response_id")).alias("status"))
+        F.max(usable).alias("usable"),
+        F.max_by(F.coalesce("status", F.lit(0)), F.struct("fetched_at", "response_id")).alias("status"))
     so_far = Window.partitionBy(*key).orderBy("bucket")
     fails = ~F.max("usable").over(so_far) & ~F.col("status").isin(200, 404)
     keys = (seen.withColumn("fails", fails).groupBy(*key).agg(

@@ -458,8 +458,9 @@ def ingested_comic_history(spark: SparkSession, root: str, entity: int = 1, hist
 
     A comic that a run stages from the same response as the run before cannot change its
     history and is left out before bodies are parsed. Runs that share a second form one batch and
-    keep all their rows, as does the run after them: rows in conflict there left the history as it was. Resumes from the ``history`` and ``control`` tables written under
-    ``out_dir``; rejects are written beside them and control last.
+    keep all their rows, as does the run after them: rows in conflict there left the history as it was.
+    Resumes from the ``history`` and ``control`` tables written under ``out_dir``; rejects are written
+    beside them and control last.
     """
     out = out_dir or new_work_path(spark, "ingested-history")
     replay = replay_runs(spark, root, control, after, out)
