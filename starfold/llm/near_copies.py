@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm.components import connected_components
+from starfold.llm.signatures import choose_bands, gram_hashes, most_differences, similar_signatures, sketch
 from starfold.llm.storage import key_filter, stored, with_maybe
 
 # Texts of one group of candidates are compared in blocks of at most this many texts or
@@ -21,74 +17,6 @@ BLOCK_TEXTS = 1000
 BLOCK_GRAMS = 1 << 20
 
 
-def choose_bands(threshold: float, recall: float, rows: int = 8) -> int:
-    """Bands of ``rows`` minima each, so that two texts at ``threshold`` share one with
-    probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold ** rows))
-
-
-def gram_hashes(text: str | None, n: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's word n-grams.
-
-    Words are separated by ASCII white space. A text of fewer words than ``n`` has one n-gram of
-    all its words, an empty one has none.
-    """
-    words = (text or "").encode("utf-8", "replace").split()
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    if len(words) < n:
-        return np.array([xxhash.xxh3_64_intdigest(hashed.tobytes())], np.uint64) if words else hashed
-    grams = np.zeros(len(words) - n + 1, np.uint64)
-    for i in range(n):
-        grams = (grams ^ hashed[i:len(hashed) - n + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-        grams ^= grams >> np.uint64(29)
-    return np.unique(grams)
-
-
-class MinHasher:
-    """Band keys of n-gram sets; the hash functions follow from ``seed``."""
-
-    def __init__(self, bands: int, rows: int, seed: int = 7):
-        draw = np.random.default_rng(seed)
-        self.shape = (bands, rows)
-        self.flips = draw.integers(0, 1 << 32, bands * rows, np.uint32)
-        self.factors = draw.integers(0, 1 << 31, bands * rows, np.uint32) * np.uint32(2) + np.uint32(1)
-        self.mixers = draw.integers(0, 1 << 63, self.shape, np.uint64) * np.uint64(2) + np.uint64(1)
-
-    def keys(self, grams: np.ndarray) -> np.ndarray:
-        minima = np.full(len(self.flips), np.iinfo(np.uint32).max, np.uint32)
-        short = (grams >> np.uint64(32)).astype(np.uint32)
-        for start in range(0, len(short), 256):
-            hashed = (short[start:start + 256, None] ^ self.flips) * self.factors
-            np.minimum(minima, hashed.min(axis=0), out=minima)
-        mixed = (minima.reshape(self.shape).astype(np.uint64) + np.uint64(1)) * self.mixers
-        return np.bitwise_xor.reduce(mixed ^ (mixed >> np.uint64(31)), axis=1).view(np.int64)
-
-
-def sketch(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """Per row of (id, text): two independent sums that stand for the whole n-gram set, the
-    number of n-grams, and the band keys."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = MinHasher(bands, rows)
-        for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                sums, counts, keys = [], [], []
-                for text in part.column("text"):
-                    grams = gram_hashes(text.as_py(), n)
-                    second = (grams ^ (grams >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-                    sums.append((grams.sum(dtype=np.uint64), (second ^ (second >> np.uint64(32))).sum(dtype=np.uint64)))
-                    counts.append(len(grams))
-                    keys.append(hasher.keys(grams))
-                set_keys = np.array(sums, np.uint64).view(np.int64)
-                offsets = np.arange(0, len(part) * bands + 1, bands, np.int32)
-                yield pa.record_batch({
-                    "id": part.column("id"), "set_a": set_keys[:, 0].copy(), "set_b": set_keys[:, 1].copy(),
-                    "n_grams": np.array(counts, np.int64),
-                    "bands": pa.ListArray.from_arrays(offsets, np.concatenate(keys))})
-
-    return docs.mapInArrow(run, "id long, set_a long, set_b long, n_grams long, bands array<long>")
-
-
 def near_copy_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.999, rows: int = 8,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link documents whose word n-gram sets have a Jaccard similarity of ``threshold`` or more.
@@ -97,13 +25,15 @@ def near_copy_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall
     to it directly or through others) and ``n_links`` (other documents similar enough to it).
 
     1. Documents with equal n-gram sets form one text; only one of them is compared further.
-    2. Texts meet in shuffles on their band keys. Each bucket links its members to its smallest
-       id, which is linear in the bucket, and the linked texts form groups of candidates.
+    2. Texts meet in shuffles on their band keys. Only those of a bucket whose minima agree often
+       enough are linked, by one link each; linked texts form groups of candidates. Pages that
+       merely share a site's template therefore form none.
     3. In each group all texts are compared on their full n-gram sets. Large groups are cut into
        blocks, and each pair of blocks is a task of its own. Counts and groups leave a task, not
        pairs.
 
-    Work in step 3 grows with the square of the number of different texts in a group. Documents
+    Work in step 3 grows with the square of the number of different texts in a group, as does the
+    number of links that it counts. Documents
     without words are linked to nothing. Rows repeated under one id count as one document, with
     one row in the result. ``id_col`` holds integers; rows with a null id are left out.
     """
@@ -111,15 +41,14 @@ def near_copy_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
                                                          F.col(text_col).alias("text"))
     sketches = stored(sketch(texts, n, bands, rows), "sketches")
-    members = sketches.where("n_grams > 0").groupBy("set_a", "set_b", "id").agg(F.max("n_grams").alias("n_grams"))
+    members = sketches.where("n_shingles > 0").groupBy("set_a", "set_b", "id").agg(F.max("n_shingles").alias("n_grams"))
     sets = stored(members.groupBy("set_a", "set_b").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"),
                                                         F.max("n_grams").alias("n_grams")), "sets")
 
-    banded = (sketches.join(sets.select(F.col("text_id").alias("id"), "set_a", "set_b"), ["id", "set_a", "set_b"],
-                            "left_semi").select("id", F.posexplode("bands").alias("band", "key")))
-    buckets = banded.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    candidates = connected_components(banded.join(buckets, ["band", "key"])
-                                      .select(F.col("id").alias("a"), F.col("low").alias("b")))
+    firsts = sets.select(F.col("text_id").alias("id"), "set_a", "set_b")
+    distinct = stored(sketches.join(firsts, ["id", "set_a", "set_b"], "left_semi").select("id", "bands", "signature")
+                      .dropDuplicates(["id"]), "distinct-sketches")
+    candidates = connected_components(similar_signatures(distinct, most_differences(threshold, bands * rows)))
 
     verified = stored(verify_groups(texts, sets, candidates, n, threshold), "verified")
     classes = connected_components(verified.select(F.col("text_id").alias("a"), F.col("leader").alias("b")))
@@ -127,7 +56,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall
     resolved = (sets.join(links, "text_id", "left").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
                 .select("set_a", "set_b", F.coalesce("root", "text_id").alias("class_id"),
                         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    wordless = (sketches.where("n_grams = 0").select("id").distinct()
+    wordless = (sketches.where("n_shingles = 0").select("id").distinct()
                 .select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
     return (members.join(resolved, ["set_a", "set_b"]).select("id", "class_id", "n_links").unionByName(wordless)
             .withColumnRenamed("id", id_col))

@@ -5,7 +5,8 @@ import pytest
 
 from starfold.llm import near_copies
 from starfold.llm.components import connected_components
-from starfold.llm.near_copies import choose_bands, near_copy_groups
+from starfold.llm.near_copies import near_copy_groups
+from starfold.llm.signatures import Signer, choose_bands
 
 from .conftest import invented_text
 
@@ -53,13 +54,27 @@ def test_large_group_in_blocks(spark, monkeypatch):
     assert sorted(map(tuple, near_copy_groups(docs).collect())) == brute_force(rows)
 
 
+def test_common_template_is_not_compared(spark, monkeypatch):
+    """Of pages that share half their words, only the near copies among them reach the comparison of texts."""
+    template, groups = invented_text(8, 60), []
+    rows = [(i, f"{template} {invented_text(1000 + i, 40)}") for i in range(400)]
+    rows += [(1000 + i, f"{rows[i][1]} more") for i in range(3)]
+    verify = near_copies.verify_groups
+    monkeypatch.setattr(near_copies, "verify_groups", lambda texts, sets, found, *rest: (
+        groups.append(found.count()), verify(texts, sets, found, *rest))[1])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near_copy_groups(docs).collect())) == brute_force(rows)
+    assert groups == [6]
+
+
 def test_bands_reach_recall():
     """Share of set pairs at the threshold that meet in a band."""
     draw, bands = np.random.default_rng(3), choose_bands(0.8, 0.99)
-    hasher, met = near_copies.MinHasher(bands, 8), 0
+    signer, met = Signer(bands, 8), 0
     for _ in range(300):
         grams = draw.integers(0, 1 << 63, 100, np.uint64)
-        met += bool((hasher.keys(grams[:90]) == hasher.keys(grams[10:])).any())
+        keys = [signer.band_keys(signer.minima(part)) for part in (grams[:90], grams[10:])]
+        met += bool((keys[0] == keys[1]).any())
     assert met >= 290
 
 

@@ -4,8 +4,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from starfold.llm import packed_minhash
-from starfold.llm.packed_minhash import Signer, differing, estimated_similarity, near_duplicate_components, unpacked
+from starfold.llm import packed_minhash, signatures
+from starfold.llm.packed_minhash import near_duplicate_components
+from starfold.llm.signatures import Signer, differing, estimated_similarity, unpacked
 
 from .conftest import invented_text
 
@@ -44,7 +45,7 @@ def test_equals_brute_force(spark, sf001, odd_documents):
 
 def test_groups_in_several_blocks(spark, monkeypatch):
     """A page with many edited copies, which are linked through it alone, and a chain of edits."""
-    monkeypatch.setattr(packed_minhash, "BLOCK_SIGNATURES", 16)
+    monkeypatch.setattr(signatures, "BLOCK_SIGNATURES", 16)
     monkeypatch.setattr(packed_minhash, "BLOCK_TEXTS", 6)
     page, chain = invented_text(5, 120).split(), invented_text(6, 200).split()
     rows = [(1000, " ".join(page))]
@@ -64,8 +65,8 @@ def test_common_template_forms_no_group(spark):
     """Pages that share half their words are sorted out by their signatures."""
     template = invented_text(8, 60)
     docs = spark.createDataFrame([(i, f"{template} {invented_text(1000 + i, 40)}") for i in range(300)], "doc_id long, text string")
-    signatures = packed_minhash.sketch(docs.toDF("id", "text"), 4, 38, 8)
-    assert packed_minhash.similar_signatures(signatures, packed_minhash.most_differences(0.8, 304)).count() == 0
+    sketches = signatures.sketch(docs.toDF("id", "text"), 4, 38, 8)
+    assert signatures.similar_signatures(sketches, signatures.most_differences(0.8, 304)).count() == 0
 
 
 @pytest.mark.parametrize("shared", [0, 50, 80, 95])
