@@ -33,8 +33,8 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                                      "prefix_hash": F.xxhash64(F.left("body", F.lit(prefix_chars)))})
 
     outlines = stored(outlined.select("body_length", "prefix_hash"), "outlines")
-    shared_lengths = outlines.groupBy("body_length").count().where("count > 1").select("body_length")
-    shared_prefixes = (outlines.join(shared_lengths, "body_length", "left_semi")
+    shared_lengths = stored(key_filter(outlines.groupBy("body_length").count().where("count > 1"), "body_length"), "shared-lengths")
+    shared_prefixes = (with_maybe(outlines, shared_lengths, "shared", "body_length").where("shared")
                        .groupBy("body_length", "prefix_hash").count().where("count > 1"))
 
     suspects = stored(key_filter(shared_prefixes, "body_length", "prefix_hash"), "suspects")
