@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 GRAM_SLOTS = 1 << 15
+# Odds of a long text are summed over so many n-grams at a time, which bounds the memory.
+SLICE = 1 << 16
 
 # Bytes of ASCII text that are not letters count as spaces.
 LETTERS = np.where((np.arange(256) > 127) | np.isin(np.arange(256), np.frombuffer(
@@ -62,7 +64,8 @@ class LanguageModel:
 
         Overlapping n-grams are far from independent, so their summed odds are cut to a third.
         """
-        margins = self.odds[gram_slots(text)].sum(axis=0, dtype=np.float64) / 3
+        slots = gram_slots(text)
+        margins = sum(self.odds[slots[at:at + SLICE]].sum(axis=0, dtype=np.float64) for at in range(0, max(1, len(slots)), SLICE)) / 3
         return (self.trust * np.logaddexp(0, -self.code * margins)).sum(axis=1)
 
     def predict(self, text: str | None) -> tuple[str, float]:

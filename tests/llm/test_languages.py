@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from starfold.llm import languages
 from starfold.llm.languages import codewords, fit_languages, identify_languages
 
 
@@ -34,3 +35,13 @@ def test_codewords_differ():
         differing = (code.shape[1] - code @ code.T) // 2
         assert (differing + np.eye(classes, dtype=int) * 99).min() >= (1 if classes == 2 else 2)
         assert (abs(code.sum(axis=0)) < classes).all()
+
+
+def test_long_text_in_slices(spark, sf001, monkeypatch):
+    """A text summed in many slices has the losses of one summed at once."""
+    model = fit_languages(spark.read.parquet(f"{sf001}/documents.parquet"))
+    text = "the words of a long text, und noch einige mehr " * 200
+    whole = model.losses(text)
+    monkeypatch.setattr(languages, "SLICE", 100)
+    np.testing.assert_allclose(model.losses(text), whole, rtol=1e-4)
+    assert len(model.losses("")) == len(whole)
