@@ -352,12 +352,19 @@ def replay_runs(spark: SparkSession, root: str, control: DataFrame | None = None
         F.max_by(pick, F.struct("usable", "fetched_at", "response_id")).alias("c")).select(
         "run_id", "entity_id", "key", "c.*")
     classified = ingest.classify_flags(chosen, by=("run_id",))
-    last = ranges.where(F.col("run_idx") == len(schedule)).select("entity_id", F.col("watermark").alias("_w"))
-    advanced = start if not schedule else start.join(last, "entity_id", "left").select(
+    return Replay(schedule, ranges, parsed, classified, control_after(start, ranges, schedule, len(schedule)))
+
+
+def control_after(start: DataFrame, ranges: DataFrame, schedule: list[tuple[int, dt.datetime, int]], run_idx: int) -> DataFrame:
+    """The control table that the ``run_idx``-th run of a replay leaves; 0 is the table it started from."""
+    if not run_idx:
+        return start
+    _, at, full = schedule[run_idx - 1]
+    left = ranges.where(F.col("run_idx") == run_idx).select("entity_id", F.col("watermark").alias("_w"))
+    return start.join(left, "entity_id", "left").select(
         "entity_id", "entity_name", F.coalesce("_w", "watermark").alias("watermark"),
-        F.lit(schedule[-1][1].replace(microsecond=0)).cast("timestamp_ntz").alias("last_attempt_at"),
-        "endpoint", F.lit(schedule[-1][2]).cast("int").alias("full_load"))
-    return Replay(schedule, ranges, parsed, classified, advanced)
+        F.lit(at.replace(microsecond=0)).cast("timestamp_ntz").alias("last_attempt_at"),
+        "endpoint", F.lit(full).cast("int").alias("full_load"))
 
 
 def ingest_run_replay(spark: SparkSession, root: str, control: DataFrame | None = None,
@@ -450,30 +457,38 @@ def staging_upsert_by_key(spark: SparkSession, root: str, staging: DataFrame | N
     return spark.read.schema(rows.schema).parquet(f"{out}/staging")
 
 
-def ingested_comic_history(spark: SparkSession, root: str, entity: int = 1, history: DataFrame | None = None,
-                           control: DataFrame | None = None, after: dt.datetime | None = None,
-                           out_dir: str | None = None) -> DataFrame:
-    """History of one entity's comics built from what the scheduled runs themselves stage, each
-    run being a batch loaded at its time.
+def staged_batches(spark: SparkSession, root: str, schedule: list[tuple[int, dt.datetime, int]], outcomes: DataFrame,
+                   entity: int) -> DataFrame:
+    """The comics that the runs of a replay stage, as batches for the history.
 
     A comic that a run stages from the same response as the run before cannot change its
     history and is left out before bodies are parsed. Runs that share a second form one batch and
     keep all their rows, as does the run after them: rows in conflict there left the history as it was.
-    Resumes from the ``history`` and ``control`` tables written under ``out_dir``; rejects are written
-    beside them and control last.
     """
-    out = out_dir or new_work_path(spark, "ingested-history")
-    replay = replay_runs(spark, root, control, after, out)
-    seconds = Counter(at.replace(microsecond=0) for _, at, _ in replay.schedule)
+    seconds = Counter(at.replace(microsecond=0) for _, at, _ in schedule)
     runs = spark.createDataFrame([(run_id, at, i, seconds[at.replace(microsecond=0)] > 1)
-                                  for i, (run_id, at, _) in enumerate(replay.schedule)],
+                                  for i, (run_id, at, _) in enumerate(schedule)],
                                  "run_id long, loaded_at timestamp_ntz, run_order int, shared boolean")
     by_run = Window.partitionBy("num").orderBy("run_order")
-    staged = (replay.classified.where(F.col("reason").isNull() & (F.col("entity_id") == entity)).join(runs, "run_id")
+    staged = (outcomes.where(F.col("reason").isNull() & (F.col("entity_id") == entity)).join(runs, "run_id")
               .withColumn("before", F.lag("response_id").over(by_run))
               .withColumn("after_shared", F.coalesce(F.lag("shared").over(by_run), F.lit(False)))
               .where(F.col("shared") | F.col("after_shared") | ~F.col("response_id").eqNullSafe(F.col("before"))))
-    batches = staged.select("num", "response_id", "loaded_at").join(_parsed_by_response(spark, root), "response_id")
+    return staged.select("num", "response_id", "loaded_at").join(_parsed_by_response(spark, root), "response_id")
+
+
+def ingested_comic_history(spark: SparkSession, root: str, entity: int = 1, history: DataFrame | None = None,
+                           control: DataFrame | None = None, after: dt.datetime | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """History of one entity's comics built from what the scheduled runs themselves stage, each
+    run being a batch loaded at its time.
+
+    Resumes from the ``history`` and ``control`` tables written under ``out_dir``; rejects are written
+    beside them and control last.
+    """
+    out = out_dir or new_work_path(spark, "ingested-history")
+    replay = replay_runs(spark, root, control, after, out)
+    batches = staged_batches(spark, root, replay.schedule, replay.classified, entity)
     merged, rejects = merge_batches(history if history is not None else empty_history(spark), batches)
     merged.write.parquet(f"{out}/history")
     rejects.write.parquet(f"{out}/rejects")
