@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from starfold.operators.run_counts import count_by_run, last_staged
+from starfold.operators.run_counts import count_by_run, first_stagings, last_staged, left_out
 from starfold.plans import ingest_jobs
 from tests.helpers import rows_of
 
@@ -114,6 +114,30 @@ def test_counts_equal_the_outcomes_of_every_planned_key(spark, data_root, tables
     assert rows_of(last_staged(replay.ranges, replay.responses)) == rows_of(newest.select("entity_id", "num", "w.*"))
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_stretches_equal_the_outcomes_of_every_run(spark, data_root, tables):
+    """What is left out, run by run, and the stagings from another response than the run before."""
+    replay = ingest_jobs.replay_runs(spark, f"{data_root}/{tables}")
+    order = {run_id: (i, full == 1) for i, (run_id, _, full) in enumerate(replay.schedule, start=1)}
+    outcomes = [(r.entity_id, r.key, r.run_id, r.response_id, r.reason, r.num) for r in replay.classified.collect()]
+    planned = {(r.entity_id, r.run_id) for r in replay.ranges.where("lo IS NOT NULL").collect()}
+    stretches = left_out(replay.ranges, replay.responses).collect()
+    got = [(r.entity_id, r.key, run_id, r.response_id, r.reason) for r in stretches for run_id, (i, full) in order.items()
+           if full == r.in_full and order[r.first_run][0] <= i <= order[r.last_run][0] and (r.entity_id, run_id) in planned]
+    assert sorted(got) == sorted(o[:5] for o in outcomes if o[4])
+
+    staged = {(e, num, order[run_id][0]): response for e, _, run_id, response, reason, num in outcomes if not reason}
+    changes, before = set(), {}
+    for (e, num, i), response in sorted(staged.items()):
+        if before.get((e, num)) != response:
+            changes.add((e, num, response, i))
+        before[e, num] = response
+    for always in ([], [2, 3]):
+        found = [tuple(r) for r in first_stagings(replay.ranges, replay.responses, always).collect()]
+        assert changes <= set(found) and all(staged[e, num, i] == response for e, num, response, i in found)
+        assert {(e, num, staged[e, num, i], i) for e, num, i in staged if i in always} <= set(found)
+
+
 def test_number_offered_by_two_keys_is_staged_by_neither(spark):
     """Key 1 starts to offer number 2 at run 2 and stops at run 4; delta runs from run 3 start at key 2."""
     ranges = spark.createDataFrame(
