@@ -153,3 +153,11 @@ def test_rule_reports_by_hand(spark, scratch):
     assert [tuple(r) for r in jobs.issue_backlog_by_rule(spark, root).collect()] == [("R1", 2, 1, 0, second)]
     assert sorted(map(tuple, jobs.issue_trend_by_run(spark, root).collect())) == [
         (first, "R1", 2, 2, 0, 0, 2), (second, "R1", 2, 1, 1, 0, 2)]
+
+
+def test_comments_are_read_only_for_rules_that_use_them(spark):
+    rows = spark.createDataFrame([(1, "good")], "review_id long, review_comments string")
+    for sql, want in (("SELECT review_id FROM review_facts", None), ("SELECT Review_Comments FROM review_facts", "good"),
+                      ("SELECT * FROM review_facts", "good")):
+        specs = [{"violation_sql": sql, "population_sql": None}]
+        assert quality.reviews_for_rules(rows, specs).first().review_comments == want
