@@ -116,3 +116,10 @@ def test_hot_comic_is_spread_over_time_slices(spark, sf001):
     expected = facts.point_in_time_lookup(latest, history).select("review_id", "comic_num", "loaded_at", "version_from")
     for slices in (1, 7):
         assert rows_of(facts.versions_at(latest, history, slices=slices)) == rows_of(expected)
+
+
+def test_backfill_writes_each_day_by_itself(spark, sf0001):
+    """No write holds the rows of all days, which would have to be sorted by day."""
+    days = [dt.date(2021, 1, 1), dt.date(2022, 1, 1)]
+    files = fact_jobs.review_snapshot_backfill(spark, sf0001, days).inputFiles()
+    assert files and not any("snapshot_key=" in file for file in files)
