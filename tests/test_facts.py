@@ -123,3 +123,10 @@ def test_backfill_writes_each_day_by_itself(spark, sf0001):
     days = [dt.date(2021, 1, 1), dt.date(2022, 1, 1)]
     files = fact_jobs.review_snapshot_backfill(spark, sf0001, days).inputFiles()
     assert files and not any("snapshot_key=" in file for file in files)
+
+
+def test_tiles_are_cut_by_the_places_given(spark, scratch):
+    """The rows themselves are read once, for the write."""
+    rows = spark.range(1000).selectExpr("id % 50 AS a", "id % 7 AS b", "id AS c")
+    facts.tiled_write(rows, f"{scratch}/tiles", "a", "b", "c", 16, rows.where("a < 25"))
+    assert rows_of(spark.read.parquet(f"{scratch}/tiles")) == rows_of(rows)
